@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelytics.specs import SENTINEL
@@ -42,77 +42,87 @@ _MICROS_PER_SECOND = 1_000_000
 _MAX_OFFSET_SECONDS = 18 * 3600
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, idx)
-
-
-def _num(text: Column, idx: int) -> Column:
-    return F.nullif(_group(text, idx), F.lit("")).try_cast("int")
-
-
-def parse_iso_instant(text: Column) -> Column:
-    """The UTC instant of ISO-8601 text, or null when the text is invalid."""
-    matched = text.rlike(ISO_PATTERN)
-    year = _num(text, 1)
-    month = F.coalesce(_num(text, 2), _num(text, 4), _num(text, 12))
-    day = F.coalesce(_num(text, 3), _num(text, 5))
-    week = F.coalesce(_num(text, 6), _num(text, 8))
-    week_day = F.coalesce(_num(text, 7), _num(text, 9), F.lit(1))
-    ordinal = F.coalesce(_num(text, 10), _num(text, 11))
-    has_time = _group(text, 13) != ""
-    hour = F.coalesce(_num(text, 13), F.lit(0))
-    minute = F.coalesce(_num(text, 14), _num(text, 16), F.lit(0))
-    second = F.coalesce(_num(text, 15), _num(text, 17), F.lit(0))
-    fraction_text = _group(text, 18)
-    has_seconds = (_group(text, 15) != "") | (_group(text, 17) != "")
-    micros = F.when(fraction_text == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(fraction_text, 1, 6), 6, "0").try_cast("int"))
-    sign = F.when(_group(text, 19) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.coalesce(_num(text, 20), F.lit(0))
-    off_m = F.coalesce(_num(text, 21), F.lit(0))
-    offset_seconds = sign * (off_h * 3600 + off_m * 60)
-
-    year_ok = year >= 1
+_GROUPS = 22
+
+
+def _p(name: str) -> Column:
+    return F.col(f"_iso_{name}")
+
+
+def with_iso_instant(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: the UTC instant of ISO-8601 text in column
+    ``text``, or null when the text is invalid.
+
+    The work is staged in projections (groups, then numbers, then the date,
+    then the instant) so that each regular-expression group is extracted
+    once per row and the generated code stays compact."""
+    t = F.col(text)
+    groups = [F.regexp_extract(t, ISO_PATTERN, i).alias(f"_iso_g{i}") for i in range(1, _GROUPS + 1)]
+    staged = df.select("*", t.rlike(ISO_PATTERN).alias("_iso_match"), *groups)
+
+    def num(i: int) -> Column:
+        return F.nullif(_p(f"g{i}"), F.lit("")).try_cast("int")
+
+    fraction = _p("g18")
+    staged = staged.select(
+        "*",
+        num(1).alias("_iso_year"),
+        F.coalesce(num(2), num(4), num(12)).alias("_iso_month"),
+        F.coalesce(num(3), num(5)).alias("_iso_day"),
+        F.coalesce(num(6), num(8)).alias("_iso_week"),
+        F.coalesce(num(7), num(9), F.lit(1)).alias("_iso_wday"),
+        F.coalesce(num(10), num(11)).alias("_iso_ordinal"),
+        F.coalesce(num(13), F.lit(0)).alias("_iso_hour"),
+        F.coalesce(num(14), num(16), F.lit(0)).alias("_iso_minute"),
+        F.coalesce(num(15), num(17), F.lit(0)).alias("_iso_second"),
+        ((_p("g15") != "") | (_p("g17") != "")).alias("_iso_has_seconds"),
+        F.when(fraction == "", F.lit(0)).otherwise(
+            F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("int")).alias("_iso_micros"),
+        F.when(_p("g19") == "-", F.lit(-1)).otherwise(F.lit(1)).alias("_iso_sign"),
+        F.coalesce(num(20), F.lit(0)).alias("_iso_off_h"),
+        F.coalesce(num(21), F.lit(0)).alias("_iso_off_m"),
+    )
+    year, month, day = _p("year"), _p("month"), _p("day")
+    week, wday, ordinal = _p("week"), _p("wday"), _p("ordinal")
     jan1 = F.make_date(year, F.lit(1), F.lit(1))
     leap = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))) == 366
-    month_ok = month.between(1, 12)
     last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     jan4 = F.make_date(year, F.lit(1), F.lit(4))
     week1_monday = F.date_sub(jan4, F.weekday(jan4))
-
-    # Each branch builds a date only after its parts are known to be in
-    # range, since make_date raises on bad parts under ANSI mode.
+    # Each branch builds a date only once its parts are known to be in range,
+    # since make_date raises on bad parts under ANSI mode.
     date = (
-        F.when(~year_ok, F.lit(None).cast("date"))
+        F.when(~(year >= 1), F.lit(None).cast("date"))
         .when(week.isNotNull(),
-              F.when(week.between(1, 53) & week_day.between(1, 7),
-                     F.date_add(week1_monday, (week - 1) * 7 + (week_day - 1))))
+              F.when(week.between(1, 53) & wday.between(1, 7),
+                     F.date_add(week1_monday, (week - 1) * 7 + (wday - 1))))
         .when(ordinal.isNotNull(),
               F.when(ordinal.between(1, F.when(leap, 366).otherwise(365)),
                      F.date_add(jan1, ordinal - 1)))
         .when(month.isNull(), jan1)
-        .when(~month_ok, F.lit(None).cast("date"))
+        .when(~month.between(1, 12), F.lit(None).cast("date"))
         .when(day.isNull(), F.make_date(year, month, F.lit(1)))
         .when(day.between(1, last_day), F.make_date(year, month, day))
     )
-
+    staged = staged.select("*", date.alias("_iso_date"))
+    hour, minute, second, micros = _p("hour"), _p("minute"), _p("second"), _p("micros")
+    off_h, off_m = _p("off_h"), _p("off_m")
     time_ok = (
         (hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59))
         | ((hour == 24) & (minute == 0) & (second == 0) & (micros == 0))
     )
-    # A fraction belongs to the seconds; a zone or fraction needs a time.
-    shape_ok = (fraction_text == "") | has_seconds
-    zone_ok = (off_m.between(0, 59)) & (off_h * 3600 + off_m * 60 <= _MAX_OFFSET_SECONDS)
-
+    # A fraction belongs to the seconds.
+    shape_ok = (_p("g18") == "") | _p("has_seconds")
+    zone_ok = off_m.between(0, 59) & (off_h * 3600 + off_m * 60 <= _MAX_OFFSET_SECONDS)
+    offset_seconds = _p("sign") * (off_h * 3600 + off_m * 60)
     epoch_micros = (
-        (F.unix_date(date).cast("bigint") * 86400
+        (F.unix_date(_p("date")).cast("bigint") * 86400
          + hour.cast("bigint") * 3600 + minute * 60 + second - offset_seconds)
         * _MICROS_PER_SECOND + micros
     )
-    valid = matched & date.isNotNull() & time_ok & shape_ok & zone_ok
-    # The time parts are only read when a time was given.
-    valid = valid & (has_time | (_group(text, 18) == ""))
-    return F.when(valid, F.timestamp_micros(epoch_micros))
+    valid = _p("match") & _p("date").isNotNull() & time_ok & shape_ok & zone_ok
+    result = staged.withColumn(out, F.when(valid, F.timestamp_micros(epoch_micros)))
+    return result.drop(*[c for c in result.columns if c.startswith("_iso_")])
 
 
 def sentinel() -> Column:

@@ -11,9 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelytics.operators import checks as K
+from hirelytics.operators import cleaning as C
+from hirelytics.plans import loads as L
 from hirelytics.plans import reports as R
-from hirelytics.sources.tables import read_departments, read_hires, read_jobs, read_stored
-from hirelytics.specs import DEFAULT_YEAR
+from hirelytics.session import scratch_path
+from hirelytics.sources.tables import (
+    read_departments,
+    read_hires,
+    read_jobs,
+    read_stored,
+    read_table,
+)
+from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, JOBS
 
 # -- reports over the stored tables ------------------------------------------------
 
@@ -93,3 +103,146 @@ def departments_above_mean_by_year(spark: SparkSession, folder: str) -> DataFram
 
 def undated_hires(spark: SparkSession, folder: str) -> DataFrame:
     return R.undated_hires(*read_stored(spark, folder))
+
+
+# -- cleaning and checks over the hire feed ------------------------------------------
+
+def _hire_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "hire_feed")
+
+
+def _typed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return C.type_hire_rows(C.hire_feed_staging(_hire_feed(spark, folder)))
+
+
+def drop_landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return C.drop_landing_duplicates(_hire_feed(spark, folder))
+
+
+def normalize_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return C.normalize_fields(C.hire_feed_staging(_hire_feed(spark, folder)))
+
+
+def coerce_int_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return C.coerce_int_keys(_typed_feed(spark, folder))
+
+
+def parse_hire_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return C.parse_hire_timestamps(_typed_feed(spark, folder))
+
+
+def fill_missing_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return C.fill_missing_timestamps(_typed_feed(spark, folder))
+
+
+def type_hire_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the typed staging table of the hire feed and return it read back."""
+    out = out or scratch_path(spark, "typed_hire_feed")
+    C.type_hire_feed(_typed_feed(spark, folder)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return K.validate_rows(_typed_feed(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return K.check_foreign_keys(_typed_feed(spark, folder), read_departments(spark, folder),
+                                read_jobs(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return K.check_primary_keys(_typed_feed(spark, folder), read_hires(spark, folder))
+
+
+def load_receipt(spark: SparkSession, folder: str) -> DataFrame:
+    return K.load_receipt(C.hire_feed_staging(_hire_feed(spark, folder)))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return K.check_not_null(read_hires(spark, folder))
+
+
+def check_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return K.check_stored_tables(*read_stored(spark, folder))
+
+
+def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return K.violation_summary(_typed_feed(spark, folder), read_departments(spark, folder),
+                               read_jobs(spark, folder), read_hires(spark, folder))
+
+
+def _dimension_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    dept = K.dimension_feed_staging(read_table(spark, folder, "department_feed"),
+                                    DEPARTMENTS, "department", "department_feed")
+    job = K.dimension_feed_staging(read_table(spark, folder, "job_feed"),
+                                   JOBS, "job", "job_feed")
+    return dept, job
+
+
+def check_unique_names(spark: SparkSession, folder: str) -> DataFrame:
+    dept, job = _dimension_feeds(spark, folder)
+    return K.check_unique_names(dept, read_departments(spark, folder), job,
+                                read_jobs(spark, folder))
+
+
+# -- loads of the hire feed -------------------------------------------------------------
+
+def _write_table(df: DataFrame, out: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``out`` (which must not exist yet) and
+    return it read back, so later steps start from the written table."""
+    df.write.mode("errorifexists").parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
+def _feed_load(spark: SparkSession, folder: str, feed: DataFrame | None = None):
+    feed = feed if feed is not None else _hire_feed(spark, folder)
+    hires, departments, jobs_df = read_stored(spark, folder)
+    return L.load_hire_feed(feed, hires, departments, jobs_df)
+
+
+def load_hire_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply every hire upload in arrival order; write and return the final
+    hired_employees."""
+    load = _feed_load(spark, folder)
+    out = out or scratch_path(spark, "hired_employees")
+    return _write_table(load.replay.final, out)
+
+
+def load_batch(spark: SparkSession, folder: str, upload_id: int | None = None,
+               out: str | None = None) -> DataFrame:
+    """Merge one hire upload (by default the first to arrive) into the stored
+    hires, all or nothing; write and return the resulting table."""
+    feed = _hire_feed(spark, folder)
+    if upload_id is None:
+        first = feed.agg(F.min(F.struct("received_at", "upload_id")).alias("f")).first()
+        upload_id = first["f"]["upload_id"]
+    load = _feed_load(spark, folder, feed.where(F.col("upload_id") == upload_id))
+    out = out or scratch_path(spark, "hired_employees")
+    return _write_table(load.replay.final, out)
+
+
+def hire_upload_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return L.hire_outcomes(_feed_load(spark, folder))
+
+
+def quarantine_rejected_uploads(spark: SparkSession, folder: str,
+                                out: str | None = None) -> DataFrame:
+    """Load the hire feed; write the loaded hires and the quarantined rows of
+    rejected uploads; return the quarantined rows."""
+    load = _feed_load(spark, folder)
+    base = out or scratch_path(spark, "quarantine_load")
+    _write_table(load.replay.final, f"{base}/hired_employees")
+    return _write_table(L.quarantine(load), f"{base}/quarantine")
+
+
+def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return L.upsert_change_counts(_feed_load(spark, folder), read_hires(spark, folder))
+
+
+def upsert_hires(spark: SparkSession, folder: str) -> DataFrame:
+    return L.upsert_hires(_hire_feed(spark, folder), read_hires(spark, folder))
+
+
+def append_with_generated_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return L.append_with_generated_ids(_hire_feed(spark, folder), read_hires(spark, folder))
