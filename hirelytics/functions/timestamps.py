@@ -35,7 +35,7 @@ ISO_PATTERN = (
     r"^(\d{4})(?>-(\d{2})-(\d{2})|(\d{2})(\d{2})|-W(\d{2})(?:-(\d))?|W(\d{2})(\d)?"
     r"|-(\d{3})|(\d{3})|-(\d{2}))?"
     r"(?:[\s\S](\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?(?:[.,](\d+))?"
-    r"(?:([+-])(\d{2})(?::?(\d{2}))?|([Zz]))?)?$"
+    r"(?:([+-])(\d{2})(?::?(\d{2}))?|([Zz]))?)?\z"
 )
 
 _MICROS_PER_SECOND = 1_000_000
@@ -43,6 +43,7 @@ _MAX_OFFSET_SECONDS = 18 * 3600
 
 
 _GROUPS = 22
+_SEP = "\u0001"
 
 
 def _p(name: str) -> Column:
@@ -57,8 +58,15 @@ def with_iso_instant(df: DataFrame, text: str, out: str) -> DataFrame:
     then the instant) so that each regular-expression group is extracted
     once per row and the generated code stays compact."""
     t = F.col(text)
-    groups = [F.regexp_extract(t, ISO_PATTERN, i).alias(f"_iso_g{i}") for i in range(1, _GROUPS + 1)]
-    staged = df.select("*", t.rlike(ISO_PATTERN).alias("_iso_match"), *groups)
+    # One match per row: the text is rewritten to its groups joined by a
+    # control character and split, instead of one extraction per group.
+    # Groups that did not take part come back as ''.
+    joined = F.regexp_replace(t, ISO_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
+    staged = df.select("*", t.rlike(ISO_PATTERN).alias("_iso_match"),
+                       F.split(joined, _SEP, -1).alias("_iso_parts"))
+    staged = staged.select("*", *[
+        F.when(_p("match"), F.try_element_at(_p("parts"), F.lit(i))).otherwise(F.lit(""))
+        .alias(f"_iso_g{i}") for i in range(1, _GROUPS + 1)])
 
     def num(i: int) -> Column:
         return F.nullif(_p(f"g{i}"), F.lit("")).try_cast("int")

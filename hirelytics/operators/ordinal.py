@@ -10,6 +10,7 @@ numbers are fixed even when an executor is lost and work is recomputed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +23,18 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str,
                  partitions: int | None = None) -> DataFrame:
     """``df`` with column ``name``: 1..n in ``order``, which must be total
     (ties would be numbered arbitrarily)."""
-    ranged = (df.repartitionByRange(partitions, *order) if partitions
-              else df.repartitionByRange(*order))
+    # Range partitioning samples its input in a job of its own; keep the
+    # input so that sampling and shuffling read it once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (kept.repartitionByRange(partitions, *order) if partitions
+              else kept.repartitionByRange(*order))
     tagged = (ranged.sortWithinPartitions(*order)
               .withColumn("_ord_part", F.spark_partition_id())
               .withColumn("_ord_seq", F.monotonically_increasing_id()))
-    tagged = materialize(tagged)
+    try:
+        tagged = materialize(tagged)
+    finally:
+        kept.unpersist()
     counts = tagged.groupBy("_ord_part").agg(F.count(F.lit(1)).alias("_ord_n"))
     before = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

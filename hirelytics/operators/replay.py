@@ -122,14 +122,15 @@ def generated_bases(accepted: DataFrame, m0: int) -> DataFrame:
     base+1..base+k, where base is the largest of m0, every id written before
     and the submission's own explicit ids.
 
-    The table maximum after a submission is f(M) = max(M, a) + k.  Within a
-    block the running sum of k (``kin``) and the running maximum of
-    ``a - kin`` give the block-local composition; per-block summaries are
+    The table maximum after a submission is f(M) = max(M, a) + k.  Positions
+    are cut into blocks of SCAN_BLOCK; within a block the running sum of k
+    (``kin``) and the running maximum of ``a - kin`` give the block-local
+    composition, and the per-block summaries (one row per block) are
     composed the same way across blocks."""
-    seq = with_ordinal(accepted.select("position", "k", "a"), [F.col("position").asc()], "_seq")
-    blk = seq.withColumn("_blk", ((F.col("_seq") - 1) / SCAN_BLOCK).cast("bigint"))
-    w = Window.partitionBy("_blk").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
     a = F.coalesce(F.col("a"), F.lit(-1).cast("bigint"))
+    blk = accepted.select("position", "k", "a").withColumn(
+        "_blk", ((F.col("position") - 1) / SCAN_BLOCK).cast("bigint"))
+    w = Window.partitionBy("_blk").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     blk = blk.withColumn("_kin", F.coalesce(F.sum("k").over(w), F.lit(0)).cast("bigint"))
     blk = blk.withColumn("_x", a - F.col("_kin"))
     blk = blk.withColumn("_ain", F.max("_x").over(w))
@@ -158,33 +159,33 @@ class HireReplay:
     final: DataFrame      # resulting hired_employees
 
 
-def _written_rows(typed: DataFrame, acc_pos: DataFrame, m0: int) -> DataFrame:
-    """Rows written by accepted submissions, generated ids included."""
+def _accepted_stats(typed: DataFrame, acc_pos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of accepted submissions, and per accepted submission its rows
+    without an id (k) and largest explicit id (a)."""
     acc_rows = typed.join(acc_pos.select("position"), "position", "left_semi")
     per_sub = acc_rows.groupBy("position").agg(
-        F.count_if(F.col("id_blank")).cast("bigint").alias("k"),
-        F.max("id").alias("a"))
-    bases = generated_bases(per_sub, m0)
+        F.count_if(F.col("id_blank")).cast("bigint").alias("k"), F.max("id").alias("a"))
+    return acc_rows, per_sub
+
+
+def _written_rows(acc_rows: DataFrame, bases: DataFrame) -> DataFrame:
+    """Rows written by accepted submissions, generated ids included."""
     explicit = acc_rows.where(~F.col("id_blank")).withColumn("generated", F.lit(False))
     blank = (acc_rows.where(F.col("id_blank"))
-             .join(bases, "position")
+             .join(bases.select("position", "base"), "position")
              .withColumn("id", F.col("base") + _blank_rank())
              .drop("base").withColumn("generated", F.lit(True)))
     return explicit.unionByName(blank)
 
 
-def _first_stored(typed: DataFrame, acc_pos: DataFrame, ids: DataFrame, m0: int) -> DataFrame:
+def _first_stored(acc_rows: DataFrame, bases: DataFrame, ids: DataFrame) -> DataFrame:
     """For the given ids, the first position at which an accepted submission
-    wrote them (explicitly or as a generated id)."""
-    acc_rows = typed.join(acc_pos.select("position"), "position", "left_semi")
+    wrote them, explicitly or as a generated id."""
     explicit = (acc_rows.join(ids, "id", "left_semi").groupBy("id")
                 .agg(F.min("position").alias("first_pos")))
-    per_sub = acc_rows.groupBy("position").agg(
-        F.count_if(F.col("id_blank")).cast("bigint").alias("k"), F.max("id").alias("a"))
-    bases = generated_bases(per_sub, m0).join(per_sub.select("position", "k"), "position")
-    # Each generated range has at most MAX_BATCH_ROWS ids when sizes are
-    # enforced, so binning by that width puts a range in at most a few bins;
-    # larger ranges simply span more bins.
+    # A generated range holds k ids; binning ids by MAX_BATCH_ROWS puts each
+    # range in at most a few bins (k is at most that when sizes are
+    # enforced), so the range lookup is an equi-join on the bin.
     width = MAX_BATCH_ROWS
     bins = bases.where(F.col("k") > 0).withColumn("_bin", F.explode(F.sequence(
         F.floor((F.col("base") + 1) / width), F.floor((F.col("base") + F.col("k")) / width))))
@@ -204,8 +205,7 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
     ``rows`` and ``pre_error``.  ``typed``: typed rows (type_hire_rows) of
     those submissions.  ``dim_first``: (target, id, first_pos) of dimension
     ids.  Returns the outcomes, the accepted writes and the final table."""
-    spark = subs.sparkSession
-    typed = materialize(typed.join(subs.select(*SUB_KEYS, "position"), SUB_KEYS))
+    typed = typed.join(F.broadcast(subs.select(*SUB_KEYS, "position")), SUB_KEYS)
     static = materialize(static_hire_outcomes(subs, typed, dim_first, max_rows))
     m0_row = hires.agg(F.max("id").alias("m")).first()
     m0 = max(0, int(m0_row["m"] or 0))
@@ -221,10 +221,15 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
     repeat_ids = repeats.select("id").distinct()
 
     sure = ok.join(doubtful, "position", "left_anti")
-    guess = spark.createDataFrame([], "position int")
+    # Start with every doubtful submission rejected; an empty set built from
+    # a plan (not from driver data) keeps Python workers out of the job.
+    guess = ok.where(F.lit(False))
     while True:
         acc_pos = sure.unionByName(guess)
-        first = _first_stored(typed, acc_pos, repeat_ids, m0)
+        acc_rows, per_sub = _accepted_stats(typed, acc_pos)
+        bases = materialize(generated_bases(per_sub, m0).join(per_sub.select("position", "k"),
+                                                              "position"))
+        first = _first_stored(acc_rows, bases, repeat_ids)
         judged = (repeats.join(first, "id", "left")
                   .withColumn("_stored", F.col("first_pos").isNotNull()
                               & (F.col("first_pos") < F.col("position"))))
@@ -233,20 +238,22 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
             F.min(F.when(~F.col("_stored"), F.col("row_no"))).alias("_dup_row"))
         verdict = materialize(verdict)
         new_guess = verdict.where(F.col("_ok")).select("position")
-        changed = (new_guess.join(guess, "position", "left_anti").limit(1).count()
-                   + guess.join(new_guess, "position", "left_anti").limit(1).count())
+        changed = (new_guess.join(guess, "position", "left_anti")
+                   .unionByName(guess.join(new_guess, "position", "left_anti"))
+                   .limit(1).count())
         guess = new_guess
         if changed == 0:
             break
 
-    acc_pos = materialize(sure.unionByName(guess))
+    # The last round's accepted set equals the decided one, so its bases and
+    # rows are the final ones.
     dup_err = verdict.where(~F.col("_ok")).select(
         "position", _error("duplicate_key", F.col("_dup_row"), F.lit("id")).alias("_dup"))
     outcomes = (static.join(dup_err, "position", "left")
                 .withColumn("error", F.coalesce("static_error", "_dup"))
                 .withColumn("accepted", F.col("error").isNull())
                 .drop("static_error", "_dup", "pre_error"))
-    writes = _written_rows(typed, acc_pos, m0)
+    writes = _written_rows(acc_rows, bases)
     final = apply_writes(hires, writes)
     return HireReplay(outcomes=outcomes, writes=writes, final=final)
 
@@ -362,8 +369,9 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
         verdict = (ok.join(dup, "position", "left").join(clash, "position", "left"))
         verdict = materialize(verdict)
         new_guess = verdict.where(F.col("_dup_row").isNull() & F.col("_clash_name").isNull()).select("position")
-        changed = (new_guess.join(guess, "position", "left_anti").limit(1).count()
-                   + guess.join(new_guess, "position", "left_anti").limit(1).count())
+        changed = (new_guess.join(guess, "position", "left_anti")
+                   .unionByName(guess.join(new_guess, "position", "left_anti"))
+                   .limit(1).count())
         guess = new_guess
         if changed == 0:
             break

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,4 +42,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint, so that a lost
     executor recomputes from the saved copy rather than from the sources."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan a second time unless the
+    # rows are kept from the first run, so keep them for the duration.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
