@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from hirelytics.operators import checks as K
 from hirelytics.operators import cleaning as C
 from hirelytics.plans import loads as L
+from hirelytics.plans import replay_log as RL
 from hirelytics.plans import reports as R
+from hirelytics.plans import resumable as RS
+from hirelytics.plans import submissions as SB
 from hirelytics.session import scratch_path
+from hirelytics.sources import csv_files as CF
+from hirelytics.sources import json_batches as JB
 from hirelytics.sources.tables import (
     read_departments,
     read_hires,
@@ -23,7 +28,7 @@ from hirelytics.sources.tables import (
     read_stored,
     read_table,
 )
-from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, JOBS
+from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, JOBS, MAX_BATCH_ROWS
 
 # -- reports over the stored tables ------------------------------------------------
 
@@ -246,3 +251,176 @@ def upsert_hires(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_with_generated_ids(spark: SparkSession, folder: str) -> DataFrame:
     return L.append_with_generated_ids(_hire_feed(spark, folder), read_hires(spark, folder))
+
+
+# -- JSON batches and CSV files ---------------------------------------------------------------
+
+def _batches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "hire_batches")
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    # A file id appears once per file; rows landed twice are one file.
+    return read_table(spark, folder, "upload_files").dropDuplicates(["file_id"])
+
+
+def json_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return JB.json_batch_ingest(_batches(spark, folder))
+
+
+def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    return JB.conform_to_table(_batches(spark, folder))
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return CF.csv_ingest(_files(spark, folder))
+
+
+def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    checks = CF.file_checks(_files(spark, folder))
+    return checks.select("file_id", F.col("reason").isNull().alias("ok"), "reason")
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    known = JB.KNOWN_TABLES
+    files = CF.file_checks(_files(spark, folder)).where(F.col("target_table").isin(*known))
+    file_missing = JB.missing_required(
+        F.col("target_table"),
+        F.when(F.col("valid_utf8") & ~F.col("long_row") & (F.col("data_rows") > 0),
+               F.col("header")).otherwise(F.array().cast("array<string>")))
+    from_files = files.select(F.lit("upload_files").alias("source"),
+                              F.col("file_id").alias("submission_id"),
+                              F.col("target_table").alias("target"), file_missing.alias("missing"))
+    batches = JB.batch_summary(_batches(spark, folder)).where(F.col("target").isin(*known))
+    from_batches = batches.select(F.lit("hire_batches").alias("source"),
+                                  F.col("batch_id").alias("submission_id"), "target",
+                                  JB.missing_required(F.col("target"), F.col("first_keys"))
+                                  .alias("missing"))
+    out = from_files.unionByName(from_batches)
+    return out.withColumn("ok", F.size("missing") == 0)
+
+
+def check_batch_size(spark: SparkSession, folder: str) -> DataFrame:
+    feed = (C.hire_feed_staging(_hire_feed(spark, folder))
+            .groupBy("submission_id").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit("hire_feed").alias("source"), "submission_id", "rows"))
+    batches = JB.batch_summary(_batches(spark, folder)).select(
+        F.lit("hire_batches").alias("source"), F.col("batch_id").alias("submission_id"), "rows")
+    checks = CF.file_checks(_files(spark, folder))
+    readable = F.col("valid_utf8") & ~F.col("long_row")
+    files = checks.select(F.lit("upload_files").alias("source"),
+                          F.col("file_id").alias("submission_id"),
+                          F.when(readable, F.col("data_rows")).otherwise(F.lit(0)).alias("rows"))
+    out = feed.unionByName(batches).unionByName(files)
+    return out.select("source", "submission_id", F.col("rows").cast("bigint").alias("rows"),
+                      F.col("rows").between(1, MAX_BATCH_ROWS).alias("ok"))
+
+
+# -- replay of every source ------------------------------------------------------------------
+
+ALL_SOURCES = ("department_feed", "job_feed", "hire_feed", "hire_batches", "upload_files")
+
+
+def all_submissions(spark: SparkSession, folder: str,
+                    sources: tuple[str, ...] = ALL_SOURCES) -> SB.Submissions:
+    """The submissions of the named sources of a folder, in replay shape."""
+    parts = []
+    if "department_feed" in sources:
+        parts.append(SB.dimension_feed(read_table(spark, folder, "department_feed"),
+                                       DEPARTMENTS, "department", "department_feed"))
+    if "job_feed" in sources:
+        parts.append(SB.dimension_feed(read_table(spark, folder, "job_feed"),
+                                       JOBS, "job", "job_feed"))
+    if "hire_feed" in sources:
+        parts.append(SB.hire_feed(_hire_feed(spark, folder)))
+    if "hire_batches" in sources:
+        parts.append(SB.json_batches(_batches(spark, folder)))
+    if "upload_files" in sources:
+        parts.append(SB.csv_files(_files(spark, folder)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out
+
+
+def _replay(spark: SparkSession, folder: str, sources=ALL_SOURCES) -> RL.LoadResult:
+    return RL.replay_submissions(all_submissions(spark, folder, sources),
+                                 *read_stored(spark, folder))
+
+
+def replay_load_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply every submission of every source in arrival order; write and
+    return the final departments, jobs and hired_employees."""
+    result = _replay(spark, folder)
+    tables = RL.write_tables(result, out or scratch_path(spark, "replay"))
+    return RL.table_rows(*tables)
+
+
+def upload_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every submission: its place in the replay, whether it was
+    accepted, its receipt, and the first error that rejected it."""
+    return RL.outcome_rows(_replay(spark, folder).outcomes)
+
+
+def load_json_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply every JSON batch in arrival order; write the final tables and
+    return the final hired_employees."""
+    result = _replay(spark, folder, ("hire_batches",))
+    hires, _, _ = RL.write_tables(result, out or scratch_path(spark, "json_load"))
+    return hires
+
+
+def load_csv_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply every uploaded CSV file in arrival order; write and return the
+    final tables."""
+    result = _replay(spark, folder, ("upload_files",))
+    return RL.table_rows(*RL.write_tables(result, out or scratch_path(spark, "csv_load")))
+
+
+def load_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the CSV files one after another and stop at the first that
+    fails; write the tables as the loaded files left them; report each
+    file's status."""
+    files = _files(spark, folder)
+    first = RL.replay_submissions(SB.csv_files(files), *read_stored(spark, folder))
+    outcomes = first.outcomes
+    stop = outcomes.where(~F.col("accepted")).agg(F.min("position").alias("p")).first()["p"]
+    loaded = outcomes.where(F.col("position") < stop) if stop is not None else outcomes
+    kept = files.join(loaded.select(F.col("submission_id").alias("file_id")), "file_id", "left_semi")
+    second = RL.replay_submissions(SB.csv_files(kept), *read_stored(spark, folder))
+    RL.write_tables(second, out or scratch_path(spark, "load_all"))
+    status = F.lit("loaded") if stop is None else (
+        F.when(F.col("position") < stop, F.lit("loaded"))
+        .when(F.col("position") == stop, F.lit("rejected")).otherwise(F.lit("not_attempted")))
+    return outcomes.select(F.col("submission_id").alias("file_id"), "position",
+                           status.alias("status"),
+                           F.when(status == "loaded", F.col("rows")).cast("bigint").alias("inserted"))
+
+
+def upsert_dimension(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the department and job feeds upload by upload; write the final
+    dimensions and return them as (dimension, id, name)."""
+    result = _replay(spark, folder, ("department_feed", "job_feed"))
+    _, d, j = RL.write_tables(result, out or scratch_path(spark, "dimensions"))
+    return (d.select(F.lit(DEPARTMENTS).alias("dimension"), "id", F.col("department").alias("name"))
+            .unionByName(j.select(F.lit(JOBS).alias("dimension"), "id", F.col("job").alias("name"))))
+
+
+def hires_by_quarter_after_load(spark: SparkSession, folder: str,
+                                year: int = DEFAULT_YEAR) -> DataFrame:
+    """Replay every submission, then report hires by quarter for ``year``
+    over the resulting tables."""
+    result = _replay(spark, folder)
+    h, d, j = RL.write_tables(result, scratch_path(spark, "replay"))
+    return R.hires_by_quarter(h, d, j, year)
+
+
+def resume_load_after_stop(spark: SparkSession, folder: str, state: str | None = None,
+                           chunk_size: int | None = 25,
+                           max_chunks: int | None = None) -> DataFrame:
+    """Load every submission resumably: progress is committed every
+    ``chunk_size`` submissions under ``state``, and a run started again
+    on the same state continues where the last committed step ended."""
+    tables = RS.resume_load(all_submissions(spark, folder), *read_stored(spark, folder),
+                            state or scratch_path(spark, "resumable"), chunk_size, max_chunks)
+    return RL.table_rows(*tables)
