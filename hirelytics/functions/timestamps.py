@@ -143,7 +143,7 @@ def utc_instant(year: int, month: int = 1, day: int = 1) -> Column:
     return F.lit(datetime(year, month, day, tzinfo=timezone.utc))
 
 
-def _utc_wall_clock(ts: Column) -> Column:
+def utc_wall_clock(ts: Column) -> Column:
     # The instant's UTC wall-clock time as a zone-less timestamp, so that
     # calendar parts do not follow the session time zone.
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
@@ -151,11 +151,11 @@ def _utc_wall_clock(ts: Column) -> Column:
 
 
 def utc_year(ts: Column) -> Column:
-    return F.year(_utc_wall_clock(ts))
+    return F.year(utc_wall_clock(ts))
 
 
 def utc_quarter(ts: Column) -> Column:
-    return F.quarter(_utc_wall_clock(ts))
+    return F.quarter(utc_wall_clock(ts))
 
 
 def in_utc_year(ts: Column, year: int) -> Column:

@@ -8,8 +8,11 @@ wire tables to operators.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelytics.operators import checks as K
 from hirelytics.operators import cleaning as C
@@ -19,8 +22,10 @@ from hirelytics.plans import reports as R
 from hirelytics.plans import resumable as RS
 from hirelytics.plans import submissions as SB
 from hirelytics.session import scratch_path
+from hirelytics.sinks import files as FS
 from hirelytics.sources import csv_files as CF
 from hirelytics.sources import json_batches as JB
+from hirelytics.sources import sql as SQ
 from hirelytics.sources.tables import (
     read_departments,
     read_hires,
@@ -28,6 +33,7 @@ from hirelytics.sources.tables import (
     read_stored,
     read_table,
 )
+from hirelytics.functions.timestamps import utc_wall_clock
 from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, JOBS, MAX_BATCH_ROWS
 
 # -- reports over the stored tables ------------------------------------------------
@@ -424,3 +430,142 @@ def resume_load_after_stop(spark: SparkSession, folder: str, state: str | None =
     tables = RS.resume_load(all_submissions(spark, folder), *read_stored(spark, folder),
                             state or scratch_path(spark, "resumable"), chunk_size, max_chunks)
     return RL.table_rows(*tables)
+
+
+# -- report files -------------------------------------------------------------------------
+
+_QUARTER_SCHEMA = T.StructType([
+    T.StructField("department", T.StringType()), T.StructField("job", T.StringType()),
+    *[T.StructField(q, T.LongType()) for q in R.QUARTERS]])
+_ABOVE_MEAN_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("department", T.StringType()),
+    T.StructField("hired", T.LongType())])
+
+
+def _report_folder(spark: SparkSession, out: str | None, label: str) -> str:
+    return out or scratch_path(spark, label)
+
+
+def hires_by_quarter_csv(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                         out: str | None = None) -> DataFrame:
+    """Write hires_by_quarter_<year>.csv and return its lines."""
+    report = hires_by_quarter(spark, folder, year)
+    path = FS.write_report_csv(report, R.alphabetical_order("department", "job"),
+                               _report_folder(spark, out, "reports"), f"hires_by_quarter_{year}.csv")
+    return FS.read_lines(spark, path, "\r\n")
+
+
+def departments_above_mean_csv(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                               out: str | None = None) -> DataFrame:
+    """Write departments_above_mean_<year>.csv and return its lines."""
+    report = departments_above_mean(spark, folder, year)
+    path = FS.write_report_csv(report, R.count_order(), _report_folder(spark, out, "reports"),
+                               f"departments_above_mean_{year}.csv")
+    return FS.read_lines(spark, path, "\r\n")
+
+
+def _quarter_json(spark, folder, year, out_folder) -> str:
+    return FS.write_report_json(hires_by_quarter(spark, folder, year),
+                                R.alphabetical_order("department", "job"), out_folder,
+                                f"metrics_hires_by_quarter_{year}.json")
+
+
+def _above_mean_json(spark, folder, year, out_folder) -> str:
+    return FS.write_report_json(departments_above_mean(spark, folder, year), R.count_order(),
+                                out_folder, f"metrics_departments_above_mean_{year}.json")
+
+
+def hires_by_quarter_json(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                          out: str | None = None) -> DataFrame:
+    """Write metrics_hires_by_quarter_<year>.json and return it read back."""
+    path = _quarter_json(spark, folder, year, _report_folder(spark, out, "reports"))
+    return FS.read_json_array(spark, path, _QUARTER_SCHEMA)
+
+
+def departments_above_mean_json(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                                out: str | None = None) -> DataFrame:
+    """Write metrics_departments_above_mean_<year>.json and return it read back."""
+    path = _above_mean_json(spark, folder, year, _report_folder(spark, out, "reports"))
+    return FS.read_json_array(spark, path, _ABOVE_MEAN_SCHEMA)
+
+
+def export_metrics(spark: SparkSession, folder: str, out: str | None = None,
+                   year: int = DEFAULT_YEAR) -> DataFrame:
+    """Write both yearly reports as JSON files into ``out`` (created if
+    absent) and report how many records each holds."""
+    out_folder = _report_folder(spark, out, "metrics")
+    quarter = FS.read_json_array(spark, _quarter_json(spark, folder, year, out_folder),
+                                 _QUARTER_SCHEMA)
+    above = FS.read_json_array(spark, _above_mean_json(spark, folder, year, out_folder),
+                               _ABOVE_MEAN_SCHEMA)
+    counts = [
+        quarter.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(f"hires_by_quarter_{year}").alias("report"),
+            F.lit(f"metrics_hires_by_quarter_{year}.json").alias("file"), "rows"),
+        above.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(f"departments_above_mean_{year}").alias("report"),
+            F.lit(f"metrics_departments_above_mean_{year}.json").alias("file"), "rows"),
+    ]
+    return counts[0].unionByName(counts[1])
+
+
+# -- SQL database ---------------------------------------------------------------------------
+
+def _database(spark: SparkSession, url: str | None) -> str:
+    return url or SQ.embedded_url(f"hirelytics_{uuid.uuid4().hex[:8]}")
+
+
+def publish_tables_sql(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Publish the stored tables that pass their checks to a SQL database
+    (keys, unique names and references declared) and return the rows read
+    back, instants as ISO-8601 UTC text."""
+    url = _database(spark, url)
+    hires, departments, jobs_df = read_stored(spark, folder)
+    failing = {r["table_name"] for r in
+               K.check_stored_tables(hires, departments, jobs_df).select("table_name")
+               .distinct().collect()}
+    if failing:
+        raise ValueError(f"not published: tables failing their checks: {sorted(failing)}")
+    SQ.publish_tables(hires, departments, jobs_df, url)
+    h, d, j = SQ.read_tables(spark, url, partitions=spark.sparkContext.defaultParallelism)
+    rows = RL.table_rows(h, d, j)
+    return rows.withColumn("hire_datetime", iso_utc_text(F.col("hire_datetime")))
+
+
+def read_tables_sql(spark: SparkSession, folder: str, url: str | None = None,
+                    year: int = DEFAULT_YEAR) -> DataFrame:
+    """Publish the stored tables, read them back from the database in
+    parallel ranges of id, and report hires by quarter over them."""
+    url = _database(spark, url)
+    SQ.publish_tables(*read_stored(spark, folder), url)
+    h, d, j = SQ.read_tables(spark, url, partitions=spark.sparkContext.defaultParallelism)
+    return R.hires_by_quarter(h, d, j, year)
+
+
+def publish_reports_sql(spark: SparkSession, folder: str, url: str | None = None,
+                        year: int = DEFAULT_YEAR) -> DataFrame:
+    """Write both yearly reports to tables of a SQL database, replacing their
+    contents, and return the rows read back."""
+    url = _database(spark, url)
+    quarter_table, above_table = f"hires_by_quarter_{year}", f"departments_above_mean_{year}"
+    SQ.replace_table(hires_by_quarter(spark, folder, year), url, quarter_table,
+                     f"CREATE TABLE {quarter_table} (department VARCHAR(32672), "
+                     "job VARCHAR(32672), q1 BIGINT, q2 BIGINT, q3 BIGINT, q4 BIGINT)")
+    SQ.replace_table(departments_above_mean(spark, folder, year), url, above_table,
+                     f"CREATE TABLE {above_table} (id BIGINT, department VARCHAR(32672), "
+                     "hired BIGINT)")
+    none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    q = SQ.read_table(spark, url, quarter_table).select(
+        F.lit(quarter_table).alias("report"), "department", "job",
+        *[F.col(c).cast("bigint").alias(c) for c in R.QUARTERS],
+        none_l.alias("id"), none_l.alias("hired"))
+    a = SQ.read_table(spark, url, above_table).select(
+        F.lit(above_table).alias("report"), "department", none_s.alias("job"),
+        *[none_l.alias(c) for c in R.QUARTERS],
+        F.col("id").cast("bigint").alias("id"), F.col("hired").cast("bigint").alias("hired"))
+    return q.unionByName(a)
+
+
+def iso_utc_text(ts):
+    """An instant as ISO-8601 UTC text with six fraction digits."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
