@@ -26,6 +26,7 @@ from hirelytics.sinks import files as FS
 from hirelytics.sources import csv_files as CF
 from hirelytics.sources import json_batches as JB
 from hirelytics.sources import sql as SQ
+from hirelytics.streaming import loader as ST
 from hirelytics.sources.tables import (
     read_departments,
     read_hires,
@@ -34,7 +35,7 @@ from hirelytics.sources.tables import (
     read_table,
 )
 from hirelytics.functions.timestamps import utc_wall_clock
-from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, JOBS, MAX_BATCH_ROWS
+from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, HIRE_FIELDS, HIRES, JOBS, MAX_BATCH_ROWS
 
 # -- reports over the stored tables ------------------------------------------------
 
@@ -569,3 +570,75 @@ def publish_reports_sql(spark: SparkSession, folder: str, url: str | None = None
 def iso_utc_text(ts):
     """An instant as ISO-8601 UTC text with six fraction digits."""
     return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+# -- streaming loads --------------------------------------------------------------------------
+
+def _stream_load(spark: SparkSession, folder: str, source, state: str | None = None,
+                 max_files: int | None = None, year: int = DEFAULT_YEAR) -> ST.StreamLoader:
+    """Stream ``source`` from the folder into a fresh or given state folder
+    until the available input is processed; return the loader."""
+    state = state or scratch_path(spark, f"stream_{source.table}")
+    loader = ST.StreamLoader(source, f"{state}/state", *read_stored(spark, folder), year=year)
+    stream = ST.table_stream(spark, folder, source.table, max_files)
+    ST.run_stream(stream, loader, f"{state}/checkpoint").awaitTermination()
+    return loader
+
+
+def _latest(spark: SparkSession, loader: ST.StreamLoader, name: str) -> DataFrame:
+    path = loader.latest(spark)
+    if path is None:
+        raise RuntimeError("the stream produced no generation")
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def stream_hire_feed_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Load hire uploads as they land; return the current hired_employees."""
+    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
+    return _latest(spark, loader, f"{HIRES}.parquet")
+
+
+def stream_upload_outcomes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Each hire upload's outcome as decided by the streaming load."""
+    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
+    return _latest(spark, loader, ST.OUTCOMES).select(
+        F.col("submission_id").alias("upload_id"), "accepted", "inserted", "error_rule",
+        "error_row", "error_field")
+
+
+def stream_quarter_counts(spark: SparkSession, folder: str, state: str | None = None,
+                          year: int = DEFAULT_YEAR) -> DataFrame:
+    """The hires-by-quarter report kept current by the streaming load."""
+    loader = _stream_load(spark, folder, ST.HIRE_FEED, state, year=year)
+    return _latest(spark, loader, ST.REPORT)
+
+
+def stream_quarantine(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Rows of uploads rejected by the streaming load, with the reason."""
+    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
+    return _latest(spark, loader, ST.QUARANTINE).select(
+        F.col("submission_id").alias("upload_id"), "row_no", *HIRE_FIELDS, "reason")
+
+
+def stream_restart_from_checkpoint(spark: SparkSession, folder: str,
+                                   state: str | None = None) -> DataFrame:
+    """Run the streaming hire load, then start it again on the same
+    checkpoint and state; the restart resumes from saved progress."""
+    state = state or scratch_path(spark, "stream_restart")
+    _stream_load(spark, folder, ST.HIRE_FEED, state)
+    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
+    return _latest(spark, loader, f"{HIRES}.parquet")
+
+
+def stream_json_batches_load(spark: SparkSession, folder: str,
+                             state: str | None = None) -> DataFrame:
+    """Load JSON batches as they arrive; return the current hired_employees."""
+    loader = _stream_load(spark, folder, ST.HIRE_BATCHES, state)
+    return _latest(spark, loader, f"{HIRES}.parquet")
+
+
+def stream_csv_files_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Load CSV files as they are uploaded; return the three current tables."""
+    loader = _stream_load(spark, folder, ST.UPLOAD_FILES, state)
+    path = loader.latest(spark)
+    return RL.table_rows(*loader.tables(spark, path))
