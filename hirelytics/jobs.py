@@ -21,7 +21,7 @@ from hirelytics.plans import replay_log as RL
 from hirelytics.plans import reports as R
 from hirelytics.plans import resumable as RS
 from hirelytics.plans import submissions as SB
-from hirelytics.session import scratch_path
+from hirelytics.session import materialize, scratch_path
 from hirelytics.sinks import files as FS
 from hirelytics.sources import csv_files as CF
 from hirelytics.sources import json_batches as JB
@@ -124,7 +124,9 @@ def _hire_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return C.type_hire_rows(C.hire_feed_staging(_hire_feed(spark, folder)))
+    """The typed hire feed, kept once: checks read it several times, and
+    parsing every row again for each would repeat the costliest step."""
+    return materialize(C.type_hire_rows(C.hire_feed_staging(_hire_feed(spark, folder))))
 
 
 def drop_landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,9 +37,20 @@ def drop_landing_duplicates(feed: DataFrame) -> DataFrame:
             .select("upload_id", "row_no", *others, "copies"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition on ``keys`` into the session's shuffle partition count.
+
+    An explicit count is kept as is by adaptive execution, which would
+    otherwise merge a small shuffle into one or two partitions and leave
+    the row typing that follows (regular expressions per field) to one
+    core.  A later grouping on the same keys reuses this partitioning."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def hire_feed_staging(feed: DataFrame) -> DataFrame:
     """Hire feed rows in staging shape, one per submitted row."""
-    return (feed.dropDuplicates(["upload_id", "row_no"])
+    return (spread(feed, "upload_id", "row_no").dropDuplicates(["upload_id", "row_no"])
             .select(F.lit("hire_feed").alias("source"),
                     F.col("upload_id").alias("submission_id"),
                     F.col("received_at").alias("arrival"),
