@@ -10,7 +10,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,13 +38,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint, so that a lost
-    executor recomputes from the saved copy rather than from the sources."""
-    checkpoint_root(df.sparkSession)
-    # Writing a reliable checkpoint runs the plan a second time unless the
-    # rows are kept from the first run, so keep them for the duration.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the
+    shared checkpoint folder and reading it back, so that a lost executor
+    recomputes from the saved copy rather than from the sources.  One write
+    job (a reliable checkpoint needs two), and later scans read compressed
+    columns with pruning."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
