@@ -644,3 +644,20 @@ def stream_csv_files_load(spark: SparkSession, folder: str, state: str | None =
     loader = _stream_load(spark, folder, ST.UPLOAD_FILES, state)
     path = loader.latest(spark)
     return RL.table_rows(*loader.tables(spark, path))
+
+
+# -- audits of a replay --------------------------------------------------------------------
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every submission and list each state every department and job
+    id passed through: stored, inserted, renamed or kept, with the
+    submission and position that set it."""
+    hires, departments, jobs_df = read_stored(spark, folder)
+    result = RL.replay_submissions(all_submissions(spark, folder), hires, departments, jobs_df)
+    return RL.dimension_history(result, departments, jobs_df)
+
+
+def generated_id_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every submission and list the key given to each accepted row
+    that was submitted without one."""
+    return RL.generated_id_assignments(_replay(spark, folder))

@@ -140,14 +140,11 @@ def generated_bases(accepted: DataFrame, m0: int) -> DataFrame:
     summary = summary.withColumn("_y", F.col("_xmax") - F.col("_kb"))
     summary = summary.withColumn("_ab", F.max("_y").over(wb)).select("_blk", "_kb", "_ab")
     joined = blk.join(F.broadcast(summary), "_blk")
+    k_before = F.col("_kb") + F.col("_kin")
     m_before = (F.greatest(F.lit(m0).cast("bigint"), F.col("_ab"), F.col("_ain") - F.col("_kb"))
-                + F.col("_kb") + F.col("_kin"))
-    return joined.select("position", F.greatest(m_before, a).alias("base"))
-
-
-def _blank_rank() -> Column:
-    w = Window.partitionBy("position").orderBy("row_no")
-    return F.row_number().over(w)
+                + k_before)
+    return joined.select("position", F.greatest(m_before, a).alias("base"),
+                         k_before.alias("k_before"))
 
 
 # -- hire decisions -------------------------------------------------------------------------
@@ -169,12 +166,18 @@ def _accepted_stats(typed: DataFrame, acc_pos: DataFrame) -> tuple[DataFrame, Da
 
 
 def _written_rows(acc_rows: DataFrame, bases: DataFrame) -> DataFrame:
-    """Rows written by accepted submissions, generated ids included."""
+    """Rows written by accepted submissions, generated ids included.
+
+    Rows without an id are numbered 1..n over all accepted submissions in
+    (position, row_no) order by the distributed ordinal; subtracting the
+    blank rows of earlier submissions gives each row's rank inside its own
+    submission, so no submission is gathered into one window partition."""
     explicit = acc_rows.where(~F.col("id_blank")).withColumn("generated", F.lit(False))
-    blank = (acc_rows.where(F.col("id_blank"))
-             .join(bases.select("position", "base"), "position")
-             .withColumn("id", F.col("base") + _blank_rank())
-             .drop("base").withColumn("generated", F.lit(True)))
+    numbered = with_ordinal(acc_rows.where(F.col("id_blank")),
+                            [F.col("position").asc(), F.col("row_no").asc()], "_g")
+    blank = (numbered.join(bases.select("position", "base", "k_before"), "position")
+             .withColumn("id", F.col("base") + F.col("_g") - F.col("k_before"))
+             .drop("base", "k_before", "_g").withColumn("generated", F.lit(True)))
     return explicit.unionByName(blank)
 
 
@@ -302,6 +305,7 @@ class DimensionReplay:
     outcomes: DataFrame   # per dimension submission: keys, position, accepted, error
     final: DataFrame      # (target, id, name) of the final dimensions
     first: DataFrame      # (target, id, first_pos): when each id came to exist
+    writes: DataFrame     # accepted writes: keys, position, target, id, row_no, name
 
 
 def _dim_last_rows(staged: DataFrame) -> DataFrame:
@@ -390,7 +394,7 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
     last = F.max_by("name", F.struct("position", "row_no"))
     final = writes.groupBy("target", "id").agg(last.alias("name"))
     first = writes.groupBy("target", "id").agg(F.min("position").alias("first_pos"))
-    return DimensionReplay(outcomes=outcomes, final=final, first=first)
+    return DimensionReplay(outcomes=outcomes, final=final, first=first, writes=acc_finals)
 
 
 def static_dimension_history(departments: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelytics.operators import cleaning as C
@@ -29,6 +29,7 @@ class LoadResult:
     departments: DataFrame
     jobs: DataFrame
     hire_replay: RP.HireReplay
+    dimension_replay: RP.DimensionReplay
 
 
 def replay_submissions(sub: Submissions, hires: DataFrame, departments: DataFrame,
@@ -57,6 +58,7 @@ def replay_submissions(sub: Submissions, hires: DataFrame, departments: DataFram
         .select("id", F.col("name").alias("department")),
         jobs=final_dims.where(F.col("target") == JOBS).select("id", F.col("name").alias("job")),
         hire_replay=hire,
+        dimension_replay=dims,
     )
 
 
@@ -96,3 +98,35 @@ def write_tables(result: LoadResult, out: str) -> tuple[DataFrame, DataFrame, Da
         df.write.mode("errorifexists").parquet(path)
         written.append(spark.read.parquet(path))
     return written[0], written[1], written[2]
+
+
+def dimension_history(result: LoadResult, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every state of every department and job id: the stored name
+    (position 0) and each accepted write, marked 'stored', 'inserted',
+    'renamed' or 'kept'."""
+    stored = (departments.select(F.lit(DEPARTMENTS).alias("dimension"), "id",
+                                 F.col("department").alias("name"))
+              .unionByName(jobs.select(F.lit(JOBS).alias("dimension"), "id",
+                                       F.col("job").alias("name")))
+              .select("*", F.lit(0).alias("position"), F.lit(None).cast("string").alias("source"),
+                      F.lit(None).cast("bigint").alias("submission_id")))
+    writes = result.dimension_replay.writes.select(
+        F.col("target").alias("dimension"), "id", "name", "position", "source", "submission_id")
+    states = stored.unionByName(writes)
+    # One window partition per dimension id: its states number at most the
+    # dimension submissions that wrote it.
+    w = Window.partitionBy("dimension", "id").orderBy("position")
+    prev = F.lag("name").over(w)
+    first = F.row_number().over(w) == 1
+    change = (F.when(F.col("position") == 0, F.lit("stored"))
+              .when(first, F.lit("inserted"))
+              .when(~prev.eqNullSafe(F.col("name")), F.lit("renamed"))
+              .otherwise(F.lit("kept")))
+    return states.withColumn("change", change).select(
+        "dimension", "id", "position", "source", "submission_id", "name", "change")
+
+
+def generated_id_assignments(result: LoadResult) -> DataFrame:
+    """The key each row without an id received, per accepted submission."""
+    writes = result.hire_replay.writes.where(F.col("generated"))
+    return writes.select("source", "submission_id", "position", "row_no", "id")

@@ -128,3 +128,24 @@ def test_stopped_load_resumes_to_the_same_tables(spark, small, out_dir):
     assert rows(RL.table_rows(*tables)) == want
     again = RS.resume_load(sub, *stored, state, chunk_size=7)
     assert rows(RL.table_rows(*again)) == want
+
+
+def test_dimension_history_and_generated_ids(spark, small):
+    sub = jobs.all_submissions(spark, small)
+    hires, d, j = read_stored(spark, small)
+    result = RL.replay_submissions(sub, hires, d, j)
+    history = RL.dimension_history(result, d, j)
+    last = (history.groupBy("dimension", "id")
+            .agg(F.max_by("name", "position").alias("name")))
+    final = (result.departments.select(F.lit("departments").alias("dimension"), "id",
+                                       F.col("department").alias("name"))
+             .unionByName(result.jobs.select(F.lit("jobs").alias("dimension"), "id",
+                                             F.col("job").alias("name"))))
+    assert rows(last) == rows(final)
+    generated = RL.generated_id_assignments(result)
+    assert generated.select("id").distinct().count() == generated.count()
+    explicit = result.hire_replay.writes.where(~F.col("generated")).select("id")
+    assert generated.join(hires.select("id").unionByName(explicit), "id", "left_semi").count() == 0
+    ids = sorted(r["id"] for r in generated.collect())
+    if ids:
+        assert ids[0] > hires.agg(F.max("id")).first()[0]
