@@ -30,6 +30,7 @@ row_no) order, the stored row counting as position 0.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,8 @@ from hirelytics.operators.ordinal import with_ordinal
 from hirelytics.session import materialize
 from hirelytics.specs import DEPARTMENTS, JOBS, MAX_BATCH_ROWS
 
+_log = logging.getLogger(__name__)
+
 SUB_KEYS = ["source", "submission_id"]
 
 # Rows per block of the prefix scan; each block is one window partition and
@@ -227,7 +230,18 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
     # Start with every doubtful submission rejected; an empty set built from
     # a plan (not from driver data) keeps Python workers out of the job.
     guess = ok.where(F.lit(False))
-    while True:
+    has_repeats = not repeats.isEmpty()
+    if not has_repeats:
+        # Nothing depends on earlier submissions: every statically good
+        # submission is accepted and one pass gives the generated ids.
+        acc_rows, per_sub = _accepted_stats(typed, sure)
+        bases = materialize(generated_bases(per_sub, m0).join(per_sub.select("position", "k"),
+                                                              "position"))
+        verdict = repeats.select("position", F.lit(True).alias("_ok"),
+                                 F.lit(None).cast("int").alias("_dup_row"))
+    rounds = 0
+    while has_repeats:
+        rounds += 1
         acc_pos = sure.unionByName(guess)
         acc_rows, per_sub = _accepted_stats(typed, acc_pos)
         bases = materialize(generated_bases(per_sub, m0).join(per_sub.select("position", "k"),
@@ -245,6 +259,7 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
                    .unionByName(guess.join(new_guess, "position", "left_anti"))
                    .limit(1).count())
         guess = new_guess
+        _log.info("hire replay round %d: %d decisions changed", rounds, changed)
         if changed == 0:
             break
 
