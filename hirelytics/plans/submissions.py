@@ -22,6 +22,7 @@ from hirelytics.functions.text import clean_text
 from hirelytics.operators import checks as K
 from hirelytics.operators import cleaning as C
 from hirelytics.operators.replay import ERROR_TYPE, _error, no_error
+from hirelytics.session import materialize
 from hirelytics.sources import csv_files as CF
 from hirelytics.sources import json_batches as JB
 from hirelytics.specs import DEPARTMENTS, DIMENSIONS, HIRE_FIELDS, HIRES, JOBS, MAX_BATCH_ROWS
@@ -115,7 +116,9 @@ _FILE_RULES = {"invalid_utf8": "unreadable", "long_row": "unreadable",
 
 
 def csv_files(files: DataFrame, max_rows: int | None = MAX_BATCH_ROWS) -> Submissions:
-    checks = CF.file_checks(files)
+    # Files are parsed once; checks and rows both read the kept records.
+    parsed = materialize(CF.parse_files(files))
+    checks = CF.checks_of(parsed)
     rule = F.lit(None).cast("string")
     for reason, r in _FILE_RULES.items():
         if reason == "too_many_rows" and max_rows is None:
@@ -126,7 +129,7 @@ def csv_files(files: DataFrame, max_rows: int | None = MAX_BATCH_ROWS) -> Submis
     subs = checks.select(F.lit("upload_files").alias("source"), F.col("file_id").alias("submission_id"),
                          F.col("uploaded_at").alias("arrival"), F.col("target_table").alias("target"),
                          F.col("data_rows").alias("rows"), pre.cast(ERROR_TYPE).alias("pre_error"))
-    rows = CF.file_rows(files)
+    rows = CF.rows_of(parsed, checks)
     base = [F.lit("upload_files").alias("source"), F.col("file_id").alias("submission_id"),
             F.col("uploaded_at").alias("arrival"), "target", "row_no"]
     hire_rows = (rows.where(F.col("target") == HIRES)

@@ -62,10 +62,10 @@ def _data_rows(parsed: DataFrame) -> DataFrame:
             .drop("_i", "_record"))
 
 
-def file_checks(files: DataFrame) -> DataFrame:
-    """Per file: target (lower-cased), data rows, whether some row is longer
-    than the header, missing required columns, and the first failure."""
-    parsed = parse_files(files)
+def checks_of(parsed: DataFrame) -> DataFrame:
+    """Per parsed file: target (lower-cased), data rows, whether some row
+    is longer than the header, missing required columns, and the first
+    failure."""
     long_rows = (_data_rows(parsed)
                  .where(F.size("values") > F.size("header"))
                  .groupBy("file_id").agg(F.lit(True).alias("long_row")))
@@ -85,13 +85,18 @@ def file_checks(files: DataFrame) -> DataFrame:
     return checked.select("*", missing.alias("missing"), reason.alias("reason"))
 
 
+def file_checks(files: DataFrame) -> DataFrame:
+    """Per file: the checks of ``checks_of`` on freshly parsed files."""
+    return checks_of(parse_files(files))
+
+
 def csv_ingest(files: DataFrame) -> DataFrame:
     """One row per data row of each readable file: file_id, row_no and the
     fields as a map from trimmed header name to trimmed value ('' when the
     row is short; a repeated header keeps its last column)."""
-    checks = file_checks(files).select("file_id", "long_row")
-    parsed = parse_files(files).join(checks, "file_id")
-    ok = parsed.where(F.col("valid_utf8") & ~F.col("long_row"))
+    parsed = parse_files(files)
+    checks = checks_of(parsed).select("file_id", "long_row")
+    ok = parsed.join(checks, "file_id").where(F.col("valid_utf8") & ~F.col("long_row"))
     return _data_rows(ok).select("file_id", "row_no", row_map().alias("fields"))
 
 
@@ -109,10 +114,10 @@ def row_map() -> Column:
     return F.map_from_entries(F.transform(pairs, lambda p: F.struct(p["k"], p["v"])))
 
 
-def file_rows(files: DataFrame) -> DataFrame:
-    """Data rows of every file that passed ``file_checks`` with metadata and
-    their field map, for loading."""
-    checks = file_checks(files).select("file_id", "reason")
-    parsed = parse_files(files).join(checks.where(F.col("reason").isNull()), "file_id", "left_semi")
-    return _data_rows(parsed).select("file_id", "uploaded_at", F.lower(F.col("target")).alias("target"),
-                                     "row_no", row_map().alias("fields"))
+def rows_of(parsed: DataFrame, checks: DataFrame) -> DataFrame:
+    """Data rows of parsed files that passed their checks, with metadata
+    and their field map, for loading."""
+    passed = checks.where(F.col("reason").isNull()).select("file_id")
+    good = parsed.join(passed, "file_id", "left_semi")
+    return _data_rows(good).select("file_id", "uploaded_at", F.lower(F.col("target")).alias("target"),
+                                   "row_no", row_map().alias("fields"))
