@@ -15,9 +15,3 @@ def clean_text(col: Column | str) -> Column:
     """Null becomes ''; surrounding white space is removed; inner text is kept."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.regexp_replace(c, EDGE_WHITESPACE, ""), F.lit(""))
-
-
-def strip_text(col: Column | str) -> Column:
-    """Like clean_text, but null stays null (a value that is not text)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")

@@ -15,16 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelytics.functions.keys import int_key_value, reference_key
+from hirelytics.functions.keys import int_key_ok, int_key_value, reference_key
 from hirelytics.functions.text import clean_text
 from hirelytics.functions.timestamps import sentinel, with_iso_instant
 from hirelytics.specs import HIRE_FIELDS, HIRES
 
-STAGING_KEYS = ("source", "submission_id", "arrival", "target", "row_no")
-
-FEED_COLUMNS = ("upload_id", "row_no", "received_at", *HIRE_FIELDS)
-
-
 def drop_landing_duplicates(feed: DataFrame) -> DataFrame:
     """One row per (upload_id, row_no) with all columns as landed, and
     ``copies``, the number of landed rows with that pair.  Landed copies are
@@ -114,7 +109,7 @@ def coerce_int_keys(typed: DataFrame) -> DataFrame:
         value = int_key_value(txt)
         if f != "id":
             value = reference_key(txt)
-        out += [value.alias(f), ((txt == "") | int_key_value(txt).isNotNull()).alias(f"{f}_ok")]
+        out += [value.alias(f), int_key_ok(txt).alias(f"{f}_ok")]
     return typed.select(*out)
 
 

@@ -49,11 +49,6 @@ SUB_KEYS = ["source", "submission_id"]
 # the per-block summaries (submissions / block rows) meet in one small window.
 SCAN_BLOCK = 4096
 
-# Error rules in the order they are reported.
-RULES = ("unknown_table", "unreadable", "missing_columns", "batch_size",
-         "invalid_field", "unknown_reference", "duplicate_key", "duplicate_name")
-
-
 ERROR_TYPE = "struct<rule:string,row:int,field:string>"
 
 

@@ -30,9 +30,6 @@ HIRE_FIELDS = ("id", "name", "datetime", "department_id", "job_id")
 # Fields checked for parse errors, in the order errors are reported.
 ERROR_FIELD_ORDER = ("datetime", "department_id", "job_id", "id")
 
-# Integer key fields of a hire submission.
-KEY_FIELDS = ("id", "department_id", "job_id")
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -72,16 +69,3 @@ JOBS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("job", T.StringType()),
 ])
-
-STORED_SCHEMAS = {HIRES: HIRES_SCHEMA, DEPARTMENTS: DEPARTMENTS_SCHEMA, JOBS: JOBS_SCHEMA}
-
-# Columns of the three tables in one long form, used when a job returns all
-# of them together.
-TABLE_ROWS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("hire_datetime", T.TimestampType()),
-    T.StructField("department_id", T.LongType()),
-    T.StructField("job_id", T.LongType()),
-])
