@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from hirelytics.functions.text import clean_text
 from hirelytics.sources.json_batches import KNOWN_TABLES, missing_required
 
-# A record: quoted sections (which may span lines) or any other character
-# up to an unquoted line break.  Empty lines match nothing and are skipped.
-RECORD_PATTERN = r'(?:"(?:[^"]|"")*"|[^"\r\n])+'
+# A record: quoted sections (which may span lines) or runs of any other
+# characters up to an unquoted line break.  Empty lines match nothing and
+# are skipped.  Every repetition consumes a whole run possessively, so the
+# regular-expression engine's depth grows with the number of quoted
+# sections, never with the length of the text.
+RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
 
 # A field with the comma before it: a quoted section and whatever follows
 # up to the next comma, or plain text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
+FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
-_QUOTED = r'(?s)^"((?:[^"]|"")*)"(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def _unquote(f: Column) -> Column:

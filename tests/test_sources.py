@@ -146,3 +146,17 @@ def test_required_columns_and_sizes(spark, small):
             feed.groupBy("upload_id").agg(F.countDistinct("row_no").alias("n")).collect()}
     got = {r["submission_id"]: r["rows"] for r in sizes.where("source = 'hire_feed'").collect()}
     assert got == want
+
+
+def test_very_long_fields_parse(spark):
+    # Made-up file whose fields are far longer than any regular-expression
+    # stack would allow if each character were one repetition.
+    quoted = "a,b " * 75_000 + '""' + "c" * 10
+    plain = "x" * 300_000
+    body = ("id,name,datetime,department_id,job_id\n"
+            f'1,"{quoted}",2021,1,1\n2,{plain},2021,1,1\n').encode()
+    files = spark.createDataFrame(
+        [(1, "hired_employees", "long.csv", WHEN, bytearray(body))],
+        "file_id bigint, target string, file_name string, uploaded_at timestamp, content binary")
+    got = {r["row_no"]: r["fields"]["name"] for r in CF.csv_ingest(files).collect()}
+    assert got == {1: quoted.replace('""', '"'), 2: plain}
