@@ -40,6 +40,7 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str,
     offsets = counts.select(
         "_ord_part", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_offset"))
     local = F.col("_ord_seq") - F.shiftleft(F.col("_ord_part").cast("bigint"), _LOCAL_BITS)
+    # One offset row per partition, bounded by the partition count.
     return (tagged.join(F.broadcast(offsets), "_ord_part")
             .withColumn(name, (F.col("_ord_offset") + local + 1).cast("int"))
             .drop("_ord_part", "_ord_seq", "_ord_offset"))

@@ -31,6 +31,7 @@ row_no) order, the stored row counting as position 0.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,10 +46,15 @@ _log = logging.getLogger(__name__)
 
 SUB_KEYS = ["source", "submission_id"]
 
-# Rows per block of the prefix scan; each block is one window partition and
-# the per-block summaries (submissions / block rows) meet in one small window.
+# Smallest block of the prefix scan.  Blocks hold about sqrt(n) submissions
+# (at least this many), so both a block (one window partition) and the
+# per-block summaries (one window, then broadcast) stay near sqrt(n) rows.
 SCAN_BLOCK = 4096
 
+
+def scan_block(submissions: int) -> int:
+    return max(SCAN_BLOCK, math.isqrt(max(submissions, 0)) + 1)
+
 ERROR_TYPE = "struct<rule:string,row:int,field:string>"
 
 
@@ -115,19 +121,19 @@ def static_hire_outcomes(subs: DataFrame, typed: DataFrame, dim_first: DataFrame
 
 # -- generated ids -------------------------------------------------------------------------
 
-def generated_bases(accepted: DataFrame, m0: int) -> DataFrame:
+def generated_bases(accepted: DataFrame, m0: int, block: int = SCAN_BLOCK) -> DataFrame:
     """For accepted submissions (position, k, a), ``base``: generated ids are
     base+1..base+k, where base is the largest of m0, every id written before
     and the submission's own explicit ids.
 
     The table maximum after a submission is f(M) = max(M, a) + k.  Positions
-    are cut into blocks of SCAN_BLOCK; within a block the running sum of k
+    are cut into blocks of ``block``; within a block the running sum of k
     (``kin``) and the running maximum of ``a - kin`` give the block-local
     composition, and the per-block summaries (one row per block) are
     composed the same way across blocks."""
     a = F.coalesce(F.col("a"), F.lit(-1).cast("bigint"))
     blk = accepted.select("position", "k", "a").withColumn(
-        "_blk", ((F.col("position") - 1) / SCAN_BLOCK).cast("bigint"))
+        "_blk", ((F.col("position") - 1) / block).cast("bigint"))
     w = Window.partitionBy("_blk").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     blk = blk.withColumn("_kin", F.coalesce(F.sum("k").over(w), F.lit(0)).cast("bigint"))
     blk = blk.withColumn("_x", a - F.col("_kin"))
@@ -137,6 +143,7 @@ def generated_bases(accepted: DataFrame, m0: int) -> DataFrame:
     summary = summary.withColumn("_kb", F.coalesce(F.sum("_ksum").over(wb), F.lit(0)).cast("bigint"))
     summary = summary.withColumn("_y", F.col("_xmax") - F.col("_kb"))
     summary = summary.withColumn("_ab", F.max("_y").over(wb)).select("_blk", "_kb", "_ab")
+    # One summary row per block: about sqrt(n) rows for n submissions.
     joined = blk.join(F.broadcast(summary), "_blk")
     k_before = F.col("_kb") + F.col("_kin")
     m_before = (F.greatest(F.lit(m0).cast("bigint"), F.col("_ab"), F.col("_ain") - F.col("_kb"))
@@ -206,10 +213,13 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
     ``rows`` and ``pre_error``.  ``typed``: typed rows (type_hire_rows) of
     those submissions.  ``dim_first``: (target, id, first_pos) of dimension
     ids.  Returns the outcomes, the accepted writes and the final table."""
-    typed = typed.join(F.broadcast(subs.select(*SUB_KEYS, "position")), SUB_KEYS)
+    # One row per submission: Spark broadcasts it only while its measured
+    # size allows and shuffles both sides beyond that.
+    typed = typed.join(subs.select(*SUB_KEYS, "position"), SUB_KEYS)
     static = materialize(static_hire_outcomes(subs, typed, dim_first, max_rows))
     m0_row = hires.agg(F.max("id").alias("m")).first()
     m0 = max(0, int(m0_row["m"] or 0))
+    block = scan_block(int(static.agg(F.max("position")).first()[0] or 0))
 
     ok = static.where(F.col("static_error").isNull()).select("position")
     repeats = (typed.join(ok, "position", "left_semi").where(F.col("id").isNotNull())
@@ -230,7 +240,7 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
         # Nothing depends on earlier submissions: every statically good
         # submission is accepted and one pass gives the generated ids.
         acc_rows, per_sub = _accepted_stats(typed, sure)
-        bases = materialize(generated_bases(per_sub, m0).join(per_sub.select("position", "k"),
+        bases = materialize(generated_bases(per_sub, m0, block).join(per_sub.select("position", "k"),
                                                               "position"))
         verdict = repeats.select("position", F.lit(True).alias("_ok"),
                                  F.lit(None).cast("int").alias("_dup_row"))
@@ -239,7 +249,7 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
         rounds += 1
         acc_pos = sure.unionByName(guess)
         acc_rows, per_sub = _accepted_stats(typed, acc_pos)
-        bases = materialize(generated_bases(per_sub, m0).join(per_sub.select("position", "k"),
+        bases = materialize(generated_bases(per_sub, m0, block).join(per_sub.select("position", "k"),
                                                               "position"))
         first = _first_stored(acc_rows, bases, repeat_ids)
         judged = (repeats.join(first, "id", "left")

@@ -149,3 +149,27 @@ def test_dimension_history_and_generated_ids(spark, small):
     ids = sorted(r["id"] for r in generated.collect())
     if ids:
         assert ids[0] > hires.agg(F.max("id")).first()[0]
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 7, 4096])
+def test_prefix_scan_of_generated_ids_across_blocks(spark, block):
+    import random
+
+    from hirelytics.operators.replay import generated_bases
+    rng = random.Random(block)
+    subs = []
+    for position in range(1, 41):
+        if rng.random() < 0.3:
+            continue  # rejected submissions leave gaps in the positions
+        k = rng.choice([0, 0, 1, 2, 5])
+        a = rng.choice([None, rng.randint(0, 120), rng.randint(1000, 1200)])
+        subs.append((position, k, a))
+    m0 = 50
+    want, top = {}, m0
+    for position, k, a in subs:
+        base = max(top, a if a is not None else -1)
+        want[position] = base
+        top = base + k
+    df = spark.createDataFrame(subs, "position int, k bigint, a bigint")
+    got = {r["position"]: r["base"] for r in generated_bases(df, m0, block).collect()}
+    assert got == want
