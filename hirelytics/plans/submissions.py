@@ -85,6 +85,9 @@ def dimension_feed(feed: DataFrame, dimension: str, label: str, source: str) ->
 
 
 def json_batches(batches: DataFrame, max_rows: int | None = MAX_BATCH_ROWS) -> Submissions:
+    # Payloads are parsed once; the summary and both record sets read the
+    # kept variant column.
+    batches = materialize(JB.parse_payloads(batches))
     summary = JB.batch_summary(batches)
     missing = JB.missing_required(F.col("target"), F.col("first_keys"))
     hire_rows = JB.hire_batch_staging(batches)

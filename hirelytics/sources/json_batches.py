@@ -27,15 +27,27 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _records(batches: DataFrame) -> DataFrame:
+def parse_payloads(batches: DataFrame) -> DataFrame:
+    """Batches with their payload parsed once into a variant column
+    ``_doc`` (null when it does not parse); later steps read the variant."""
+    allow_duplicate_keys(batches.sparkSession)
+    return batches.select("*", F.try_parse_json(F.col("payload")).alias("_doc")).drop("payload")
+
+
+def _doc(batches: DataFrame) -> Column:
+    if "_doc" in batches.columns:
+        return F.col("_doc")
     allow_duplicate_keys(batches.sparkSession)
-    doc = F.try_parse_json(F.col("payload"))
-    rows = F.try_variant_get(doc, "$.rows", "array<variant>")
+    return F.try_parse_json(F.col("payload"))
+
+
+def _records(batches: DataFrame) -> DataFrame:
+    rows = F.try_variant_get(_doc(batches), "$.rows", "array<variant>")
     return (batches.select("*", rows.alias("_rows"))
             .select("*", F.posexplode("_rows").alias("_pos", "_rec"))
             .withColumn("record_no", (F.col("_pos") + 1).cast("int"))
             .withColumn("_obj", F.try_variant_get(F.col("_rec"), "$", "map<string,variant>"))
-            .drop("_rows", "_pos"))
+            .drop("_rows", "_pos", "_doc"))
 
 
 def _as_text(v: Column) -> Column:
@@ -96,9 +108,7 @@ def conform_to_table(batches: DataFrame) -> DataFrame:
 def batch_summary(batches: DataFrame) -> DataFrame:
     """Per batch: its target, whether the payload parsed with a ``rows``
     array, the record count, and the keys of its first record."""
-    allow_duplicate_keys(batches.sparkSession)
-    doc = F.try_parse_json(F.col("payload"))
-    rows = F.try_variant_get(doc, "$.rows", "array<variant>")
+    rows = F.try_variant_get(_doc(batches), "$.rows", "array<variant>")
     first = F.try_variant_get(F.element_at(rows, 1), "$", "map<string,variant>")
     return batches.select(
         "batch_id", "received_at", batch_target().alias("target"),
