@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,31 @@ def test_prefix_scan_of_generated_ids_across_blocks(spark, block):
     df = spark.createDataFrame(subs, "position int, k bigint, a bigint")
     got = {r["position"]: r["base"] for r in generated_bases(df, m0, block).collect()}
     assert got == want
+
+
+def test_stored_name_clash_blocks_uploads_until_resolved(spark):
+    from hirelytics.plans.submissions import DIM_STAGING, Submissions, _empty_hire_rows
+    # Made-up departments where ids 1 and 2 already share a name, and three
+    # uploads: one leaves the clash (rejected), one renames id 2 (accepted),
+    # and a later one is judged against the repaired table.
+    departments = spark.createDataFrame([(1, "Sales"), (2, "Sales"), (3, "Legal")],
+                                        "id bigint, department string")
+    job_table = spark.createDataFrame([(1, "Nurse")], "id bigint, job string")
+    hires = spark.createDataFrame([], "id bigint, name string, hire_datetime timestamp, "
+                                      "department_id bigint, job_id bigint")
+    t = datetime(2024, 7, 1)
+    rows_ = [("department_feed", 1, t, "departments", 1, "4", 4, "Ops"),
+             ("department_feed", 2, t + timedelta(hours=1), "departments", 1, "2", 2, "Support"),
+             ("department_feed", 3, t + timedelta(hours=2), "departments", 1, "5", 5, "Sales")]
+    dim_rows = spark.createDataFrame(rows_, "source string, submission_id bigint, arrival timestamp, "
+                                            "target string, row_no int, txt_id string, id bigint, "
+                                            "name string").select(*DIM_STAGING)
+    subs = (dim_rows.groupBy("source", "submission_id", "target")
+            .agg(F.min("arrival").alias("arrival"), F.count(F.lit(1)).alias("rows"))
+            .withColumn("pre_error", F.lit(None).cast("struct<rule:string,row:int,field:string>")))
+    sub = Submissions(subs, _empty_hire_rows(spark), dim_rows)
+    result = RL.replay_submissions(sub, hires, departments, job_table)
+    got = {r["submission_id"]: (r["accepted"], r["error_rule"])
+           for r in RL.outcome_rows(result.outcomes).collect()}
+    assert got == {1: (False, "duplicate_name"), 2: (True, None), 3: (False, "duplicate_name")}
+    assert rows(result.departments) == [(1, "Sales"), (2, "Support"), (3, "Legal")]
