@@ -199,7 +199,16 @@ def name_clashes(final_rows: DataFrame, current: DataFrame) -> DataFrame:
                     ["target", "name"]))
     overridden = written.select("source", "submission_id", "target", F.col("id").alias("_sid"))
     stored = stored.join(overridden, ["source", "submission_id", "target", "_sid"], "left_anti")
-    holders = written.unionByName(stored.withColumnRenamed("_sid", "id"))
+    # Names two stored ids already share stay shared unless the submission
+    # renames enough of them; only those few names meet every submission.
+    shared = (current.groupBy("target", "name").agg(F.countDistinct("id").alias("_n"))
+              .where(F.col("_n") >= 2).select("target", "name"))
+    subs = written.select("source", "submission_id", "target").distinct()
+    still = (subs.join(current.join(shared, ["target", "name"])
+                       .select("target", F.col("id").alias("_sid"), "name"), "target")
+             .join(overridden, ["source", "submission_id", "target", "_sid"], "left_anti"))
+    holders = (written.unionByName(stored.withColumnRenamed("_sid", "id"))
+               .unionByName(still.withColumnRenamed("_sid", "id")))
     return (holders.groupBy("source", "submission_id", "target", "name")
             .agg(F.array_sort(F.collect_set("id")).alias("ids"))
             .where(F.size("ids") >= 2))

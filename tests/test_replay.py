@@ -202,3 +202,22 @@ def test_stored_name_clash_blocks_uploads_until_resolved(spark):
            for r in RL.outcome_rows(result.outcomes).collect()}
     assert got == {1: (False, "duplicate_name"), 2: (True, None), 3: (False, "duplicate_name")}
     assert rows(result.departments) == [(1, "Sales"), (2, "Support"), (3, "Legal")]
+
+
+def test_check_unique_names_reports_kept_stored_clash(spark):
+    from hirelytics.operators import checks as K
+    # Made-up departments where ids 1 and 2 share a name; upload 1 leaves
+    # them, upload 2 renames id 2, upload 3 adds a third holder.
+    departments = spark.createDataFrame([(1, "Sales"), (2, "Sales")], "id bigint, department string")
+    job_table = spark.createDataFrame([(1, "Nurse")], "id bigint, job string")
+    t = datetime(2024, 7, 1)
+    feed = spark.createDataFrame(
+        [(1, 1, t, "4", "Ops"), (2, 1, t, "2", "Support"), (3, 1, t, "5", "Sales")],
+        "upload_id bigint, row_no int, received_at timestamp, id string, department string")
+    empty_jobs = spark.createDataFrame([], "upload_id bigint, row_no int, received_at timestamp, "
+                                           "id string, job string")
+    dept = K.dimension_feed_staging(feed, "departments", "department", "department_feed")
+    job = K.dimension_feed_staging(empty_jobs, "jobs", "job", "job_feed")
+    got = {(r["upload_id"], r["name"]): list(r["ids"]) for r in
+           K.check_unique_names(dept, departments, job, job_table).collect()}
+    assert got == {(1, "Sales"): [1, 2], (3, "Sales"): [1, 2, 5]}
