@@ -371,6 +371,7 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
                           .select("target", "name"))
     stored_clashes = (current.join(stored_clash_names, ["target", "name"])
                       .select("target", F.col("id").alias("_sid"), "name"))
+    stored_clash = not stored_clash_names.isEmpty()
     guess = ok
     while True:
         acc_finals = finals.join(guess, "position", "left_semi")
@@ -396,24 +397,26 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
         clash = (holders.groupBy("position", "target", "name")
                  .agg(F.countDistinct("id").alias("_ids")).where(F.col("_ids") >= 2)
                  .select("position", "name"))
-        # A clash already in the stored table persists until some submission
-        # of that dimension is accepted (an accepted one leaves no clash), so
-        # until then each submission must resolve it itself.
-        first_acc = (guess.join(ok_targets, "position")
-                     .groupBy("target").agg(F.min("position").alias("_first_acc")))
-        exposed = (ok_targets.join(first_acc, "target", "left")
-                   .where(F.col("_first_acc").isNull() | (F.col("position") <= F.col("_first_acc")))
-                   .select("position", "target"))
-        old_holders = (exposed.join(stored_clashes, "target")
-                       .join(mine.select("position", "target", F.col("id").alias("_sid")),
-                             ["position", "target", "_sid"], "left_anti")
-                       .select("position", "target", F.col("_sid").alias("id"), "name"))
-        kept_clash = (old_holders.unionByName(mine.join(stored_clash_names, ["target", "name"]))
-                      .groupBy("position", "target", "name")
-                      .agg(F.countDistinct("id").alias("_ids")).where(F.col("_ids") >= 2)
-                      .select("position", "name"))
-        clash = (clash.unionByName(kept_clash)
-                 .groupBy("position").agg(F.min("name").alias("_clash_name")))
+        if stored_clash:
+            # A clash already in the stored table persists until some
+            # submission of that dimension is accepted (an accepted one leaves
+            # no clash), so until then each submission must resolve it itself.
+            first_acc = (guess.join(ok_targets, "position")
+                         .groupBy("target").agg(F.min("position").alias("_first_acc")))
+            exposed = (ok_targets.join(first_acc, "target", "left")
+                       .where(F.col("_first_acc").isNull()
+                              | (F.col("position") <= F.col("_first_acc")))
+                       .select("position", "target"))
+            old_holders = (exposed.join(stored_clashes, "target")
+                           .join(mine.select("position", "target", F.col("id").alias("_sid")),
+                                 ["position", "target", "_sid"], "left_anti")
+                           .select("position", "target", F.col("_sid").alias("id"), "name"))
+            kept_clash = (old_holders.unionByName(mine.join(stored_clash_names, ["target", "name"]))
+                          .groupBy("position", "target", "name")
+                          .agg(F.countDistinct("id").alias("_ids")).where(F.col("_ids") >= 2)
+                          .select("position", "name"))
+            clash = clash.unionByName(kept_clash)
+        clash = clash.groupBy("position").agg(F.min("name").alias("_clash_name"))
         verdict = (ok.join(dup, "position", "left").join(clash, "position", "left"))
         verdict = materialize(verdict)
         new_guess = verdict.where(F.col("_dup_row").isNull() & F.col("_clash_name").isNull()).select("position")

@@ -46,4 +46,5 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)
