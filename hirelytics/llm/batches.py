@@ -15,6 +15,17 @@ from pyspark.sql.types import StructField, StructType
 CHUNK_BYTES = 2 << 20
 
 
+#: Up to so many ids (8 bytes each) are broadcast; more are shuffled.
+BROADCAST_IDS = 1_000_000
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among ``ids``.  While these are few,
+    the texts needn't move."""
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def append_by_text(df: DataFrame, text: str, fields: list[StructField],
                    compute: Callable[[pa.Array], list]) -> DataFrame:
     """``df`` with ``fields`` computed from its column ``text``.

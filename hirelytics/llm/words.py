@@ -11,20 +11,35 @@ _ALNUM = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 _MARK = np.array([32 < i < 127 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32,
                   np.arange(256))
-#: A random 64-bit number for each byte value, capitals A-Z sharing that of a-z.
-_VALUES = np.random.default_rng(2029).integers(1, 1 << 63, 256, np.uint64)[_LOWER]
+#: A random 64-bit number for each byte value, and one that A-Z share with a-z.
+_EXACT = np.random.default_rng(2029).integers(1, 1 << 63, 256, np.uint64)
+_VALUES = _EXACT[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-@functools.lru_cache(maxsize=2)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2 to the 64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return out[0], out[1]
+@functools.lru_cache(maxsize=8)
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base & 0xFFFFFFFFFFFFFFFF, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+def powers(places: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """Powers of the hash base modulo 2 to the 64, from two small tables."""
+    high = int(places.max(initial=0)) >> 16
+    high = _powers(pow(base, 1 << 16, 1 << 64), 1 << high.bit_length())
+    return _powers(base, 1 << 16)[places & 0xFFFF] * high[places >> 16]
+
+
+def prefix_sums(values: np.ndarray, first: int = 0) -> np.ndarray:
+    """Sums of values times powers; ``first`` is the place of the first value."""
+    return np.cumsum(values * powers(np.arange(first, first + len(values))), dtype=np.uint64)
+
+
+def range_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range, the same wherever its values stand."""
+    return (sums[ends] - sums[starts]) * powers(starts, _INVERSE)
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:
@@ -33,13 +48,12 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> np.uint64(29))
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, the same wherever its bytes stand."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = powers(size)
-    sums = np.concatenate((np.zeros(1, np.uint64),
-                           np.cumsum(_VALUES[data] * up[:len(data)], dtype=np.uint64)))
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                 exact: bool = False) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, the same wherever its bytes stand.  Unless
+    ``exact``, A-Z count as a-z."""
+    sums = np.concatenate((np.zeros(1, np.uint64), prefix_sums((_EXACT if exact else _VALUES)[data])))
+    return mix(range_sums(sums, starts, ends) + (ends - starts).astype(np.uint64))
 
 
 def word_ranges(data: np.ndarray, offsets: np.ndarray, cut_marks: bool = False
