@@ -123,7 +123,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     made = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", F.col("toxic").cast("int").alias("toxic"))
             .mapInArrow(extract, "toxic int, grams array<int>")
-            .groupBy(F.lit(0)).applyInPandas(train, "weights binary, bias double").collect())
+            .groupBy().applyInPandas(train, "weights binary, bias double").collect())
     if not made:
         return fit([], np.empty(0))
     return ToxicityModel(np.frombuffer(made[0]["weights"], np.float32), made[0]["bias"])
