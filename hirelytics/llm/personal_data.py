@@ -324,11 +324,14 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def span_report(found: DataFrame) -> DataFrame:
+    """Counts, digest and text of the spans of ``find_personal_data``."""
     def joined(column: str):
         return F.array_join(F.transform(column, lambda s: F.concat_ws(
             ":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{kind}") for kind in KINDS[:4]]
+    def count(kind: str):
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(joined("pattern_spans"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
