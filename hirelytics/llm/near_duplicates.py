@@ -166,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = (full.select("*", other.alias("other"))
              .select("component", "doc_id", "block", "shingles",
                      F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    links = pairs.groupBy("component", "i", "j").applyInPandas(block_links, "a long, b long")
+    links = materialize(pairs.groupBy("component", "i", "j").applyInPandas(
+        block_links, "a long, b long"))
     found = components(links.union(copies))
     return (sets.select("doc_id", "n_shingles")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
