@@ -34,7 +34,7 @@ K1, B = 1.2, 0.75
 #: Terms of a seed that its query uses, rarest first.
 QUERY_TERMS = 32
 #: Words whose ids a task remembers before it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -64,9 +64,13 @@ class WordEncoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The ids of each text, given as UTF-8 bytes and offsets into them."""
         starts, ends = word_ranges(data, offsets, cut_marks=True)
-        hashes, first, which = np.unique(range_hashes(data, starts, ends), return_index=True,
-                                         return_inverse=True)
-        keys = hashes.tolist()
+        hashes = range_hashes(data, starts, ends)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.concatenate((np.ones(min(len(order), 1), bool), hashes[1:] != hashes[:-1]))
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
+        first, keys = order[new], hashes[new].tolist()
         if len(self.places) > KNOWN_WORDS:
             self.forget()
         new = [i for i, key in enumerate(keys) if key not in self.places]

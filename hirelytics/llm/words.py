@@ -32,9 +32,28 @@ def powers(places: np.ndarray, base: int = _BASE) -> np.ndarray:
     return _powers(base, 1 << 16)[places & 0xFFFF] * high[places >> 16]
 
 
+@functools.lru_cache(maxsize=4)
+def _first_powers(count: int, base: int) -> np.ndarray:
+    return powers(np.arange(count), base)
+
+
+def first_powers(count: int, base: int = _BASE) -> np.ndarray:
+    """The first powers of the hash base; those for usual sizes are kept."""
+    if count > 1 << 22:
+        return powers(np.arange(count), base)
+    return _first_powers(1 << (count - 1).bit_length() if count else 1, base)[:count]
+
+
 def prefix_sums(values: np.ndarray, first: int = 0) -> np.ndarray:
     """Sums of values times powers; ``first`` is the place of the first value."""
-    return np.cumsum(values * powers(np.arange(first, first + len(values))), dtype=np.uint64)
+    sums = np.cumsum(values * first_powers(len(values)), dtype=np.uint64)
+    return sums * np.uint64(pow(_BASE, first, 1 << 64)) if first else sums
+
+
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each place on."""
+    sums = np.concatenate((np.zeros(1, np.uint64), prefix_sums(_EXACT[data])))
+    return mix((sums[size:] - sums[:-size]) * first_powers(len(sums) - size, _INVERSE))
 
 
 def range_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
