@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelytics.llm.batches import BROADCAST_IDS, byte_chunks
 from hirelytics.llm.suffix_order import repeated_starts
-from hirelytics.llm.words import range_hashes
+from hirelytics.llm.words import range_hashes, window_hashes
 from hirelytics.session import materialize
 from hirelytics.sources.tables import read_table
 
@@ -43,9 +43,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return empty, empty, empty
     np.add.at(usable, offsets[long], 1)
     np.add.at(usable, offsets[long + 1] - PASSAGE_BYTES + 1, -1)
-    starts = np.arange(len(data) - GRAM_BYTES + 1)
-    hashes = range_hashes(data, starts, starts + GRAM_BYTES, exact=True)
-    least = (hashes & ~_PLACE) | (_PLACE - (starts.astype(np.uint64) & _PLACE))
+    hashes = window_hashes(data, GRAM_BYTES)
+    least = hashes | _PLACE
+    least -= np.arange(len(hashes), dtype=np.uint64) & _PLACE
     width, size = PASSAGE_BYTES - GRAM_BYTES + 1, 1
     while 2 * size <= width:
         least = np.minimum(least[:-size], least[size:])

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from hirelytics.llm.words import mix, prefix_sums, range_sums
+from hirelytics.llm.words import mix, powers, prefix_sums, range_sums
 
 #: Longest common prefix that is told apart from longer ones.
 MOST_PREFIX = 254
@@ -105,13 +105,15 @@ class SuffixSorter:
 
     def prefixes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Common prefix lengths of pairs of suffixes, up to MOST_PREFIX."""
+        low, high = np.minimum(a, b).astype(np.int64), np.maximum(a, b).astype(np.int64)
+        # Sums of the earlier range, moved to the later one, can be compared directly.
+        move, low_sum, high_sum = powers(high - low), self.sums[low], self.sums[high]
         known = np.zeros(len(a), np.int64)
         for step in (128, 64, 32, 16, 8, 4, 2, 1):
             longer = known + step
-            fits = (np.maximum(a, b) + longer <= len(self.text)) & (longer <= MOST_PREFIX)
-            i = np.flatnonzero(fits)
-            same = self._hashes(a[i] + known[i], a[i] + longer[i]) == self._hashes(
-                b[i] + known[i], b[i] + longer[i])
+            i = np.flatnonzero((high + longer <= len(self.text)) & (longer <= MOST_PREFIX))
+            same = ((self.sums[low[i] + longer[i]] - low_sum[i]) * move[i]
+                    == self.sums[high[i] + longer[i]] - high_sum[i])
             known[i[same]] += step
         return known.astype(np.uint8)
 
