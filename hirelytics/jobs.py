@@ -123,10 +123,11 @@ def _hire_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "hire_feed")
 
 
-def _typed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed hire feed, kept once: checks read it several times, and
-    parsing every row again for each would repeat the costliest step."""
-    return materialize(C.type_hire_rows(C.hire_feed_staging(_hire_feed(spark, folder))))
+def _typed_feed(spark: SparkSession, folder: str, keep: bool = False) -> DataFrame:
+    """The typed hire feed.  Spark computes only the columns that are used.
+    Jobs that read it several times ``keep`` it, as parsing is the costliest step."""
+    typed = C.type_hire_rows(C.hire_feed_staging(_hire_feed(spark, folder)))
+    return materialize(typed) if keep else typed
 
 
 def drop_landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ def type_hire_feed(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return K.validate_rows(_typed_feed(spark, folder))
+    return K.validate_rows(_typed_feed(spark, folder, keep=True))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +183,7 @@ def check_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return K.violation_summary(_typed_feed(spark, folder), read_departments(spark, folder),
+    return K.violation_summary(_typed_feed(spark, folder, keep=True), read_departments(spark, folder),
                                read_jobs(spark, folder), read_hires(spark, folder))
 
 
@@ -217,22 +218,28 @@ def _feed_load(spark: SparkSession, folder: str, feed: DataFrame | None = None):
 
 def load_hire_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply every hire upload in arrival order; write and return the final
-    hired_employees."""
+    hired_employees.  The table ``<out>_outcomes`` holds each upload's receipt or
+    first error."""
     load = _feed_load(spark, folder)
     out = out or scratch_path(spark, "hired_employees")
+    _write_table(L.hire_outcomes(load), f"{out.rstrip('/')}_outcomes")
     return _write_table(load.replay.final, out)
 
 
 def load_batch(spark: SparkSession, folder: str, upload_id: int | None = None,
                out: str | None = None) -> DataFrame:
     """Merge one hire upload (by default the first to arrive) into the stored
-    hires, all or nothing; write and return the resulting table."""
+    hires, all or nothing, and return the resulting table.  It is written only if
+    the upload is accepted; ``<out>_outcomes`` holds its receipt or first error."""
     feed = _hire_feed(spark, folder)
     if upload_id is None:
         first = feed.agg(F.min(F.struct("received_at", "upload_id")).alias("f")).first()
         upload_id = first["f"]["upload_id"]
     load = _feed_load(spark, folder, feed.where(F.col("upload_id") == upload_id))
     out = out or scratch_path(spark, "hired_employees")
+    outcome = _write_table(L.hire_outcomes(load), f"{out.rstrip('/')}_outcomes").first()
+    if not outcome or not outcome["accepted"]:
+        return read_hires(spark, folder)
     return _write_table(load.replay.final, out)
 
 
@@ -361,7 +368,7 @@ def replay_load_log(spark: SparkSession, folder: str, out: str | None = None) ->
     """Apply every submission of every source in arrival order; write and
     return the final departments, jobs and hired_employees."""
     result = _replay(spark, folder)
-    tables = RL.write_tables(result, out or scratch_path(spark, "replay"))
+    tables = RL.write_load(result, out or scratch_path(spark, "replay"))
     return RL.table_rows(*tables)
 
 
@@ -375,7 +382,7 @@ def load_json_batches(spark: SparkSession, folder: str, out: str | None = None)
     """Apply every JSON batch in arrival order; write the final tables and
     return the final hired_employees."""
     result = _replay(spark, folder, ("hire_batches",))
-    hires, _, _ = RL.write_tables(result, out or scratch_path(spark, "json_load"))
+    hires, _, _ = RL.write_load(result, out or scratch_path(spark, "json_load"))
     return hires
 
 
@@ -383,7 +390,7 @@ def load_csv_files(spark: SparkSession, folder: str, out: str | None = None) ->
     """Apply every uploaded CSV file in arrival order; write and return the
     final tables."""
     result = _replay(spark, folder, ("upload_files",))
-    return RL.table_rows(*RL.write_tables(result, out or scratch_path(spark, "csv_load")))
+    return RL.table_rows(*RL.write_load(result, out or scratch_path(spark, "csv_load")))
 
 
 def load_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -397,7 +404,7 @@ def load_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     loaded = outcomes.where(F.col("position") < stop) if stop is not None else outcomes
     kept = files.join(loaded.select(F.col("submission_id").alias("file_id")), "file_id", "left_semi")
     second = RL.replay_submissions(SB.csv_files(kept), *read_stored(spark, folder))
-    RL.write_tables(second, out or scratch_path(spark, "load_all"))
+    RL.write_load(second, out or scratch_path(spark, "load_all"))
     status = F.lit("loaded") if stop is None else (
         F.when(F.col("position") < stop, F.lit("loaded"))
         .when(F.col("position") == stop, F.lit("rejected")).otherwise(F.lit("not_attempted")))
@@ -409,10 +416,16 @@ def load_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
 def upsert_dimension(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply the department and job feeds upload by upload; write the final
     dimensions and return them as (dimension, id, name)."""
-    result = _replay(spark, folder, ("department_feed", "job_feed"))
-    _, d, j = RL.write_tables(result, out or scratch_path(spark, "dimensions"))
-    return (d.select(F.lit(DEPARTMENTS).alias("dimension"), "id", F.col("department").alias("name"))
-            .unionByName(j.select(F.lit(JOBS).alias("dimension"), "id", F.col("job").alias("name"))))
+    sub = all_submissions(spark, folder, ("department_feed", "job_feed"))
+    result = RL.replay_dimension_submissions(sub, read_departments(spark, folder),
+                                             read_jobs(spark, folder))
+    out = (out or scratch_path(spark, "dimensions")).rstrip("/")
+    _write_table(RL.outcome_rows(result.outcomes), f"{out}/outcomes")
+    final = materialize(result.final)
+    for table, name in ((DEPARTMENTS, "department"), (JOBS, "job")):
+        _write_table(final.where(F.col("target") == table).select("id", F.col("name").alias(name)),
+                     f"{out}/{table}.parquet")
+    return final.select(F.col("target").alias("dimension"), "id", "name")
 
 
 def hires_by_quarter_after_load(spark: SparkSession, folder: str,
@@ -420,7 +433,7 @@ def hires_by_quarter_after_load(spark: SparkSession, folder: str,
     """Replay every submission, then report hires by quarter for ``year``
     over the resulting tables."""
     result = _replay(spark, folder)
-    h, d, j = RL.write_tables(result, scratch_path(spark, "replay"))
+    h, d, j = RL.write_load(result, scratch_path(spark, "replay"))
     return R.hires_by_quarter(h, d, j, year)
 
 

@@ -99,6 +99,17 @@ def reference_errors(typed: DataFrame, dim_first: DataFrame) -> DataFrame:
         *SUB_KEYS, _error("unknown_reference", F.col("_f.row_no"), F.col("_f.field")).alias("ref_error"))
 
 
+def earlier_error(one: Column, other: Column) -> Column:
+    """The error on the lower row; on the same row, the first one given."""
+    return F.when(F.coalesce(other["row"] < one["row"], one.isNull()), other).otherwise(one)
+
+
+def name_error() -> Column:
+    """An invalid name that was found while reading the submission.  On its row it
+    comes before other invalid fields, but not before those of earlier rows."""
+    return F.when(F.col("pre_error.rule") == "invalid_field", F.col("pre_error"))
+
+
 def static_hire_outcomes(subs: DataFrame, typed: DataFrame, dim_first: DataFrame,
                          max_rows: int | None = MAX_BATCH_ROWS) -> DataFrame:
     """Per hire submission: its first error among the rules that do not
@@ -112,9 +123,9 @@ def static_hire_outcomes(subs: DataFrame, typed: DataFrame, dim_first: DataFrame
         size_bad = size_bad | (F.col("rows") > max_rows)
     out = (subs.join(invalid, SUB_KEYS, "left").join(refs, SUB_KEYS, "left")
            .withColumn("static_error", F.coalesce(
-               F.col("pre_error"),
+               F.when(name_error().isNull(), F.col("pre_error")),
                F.when(size_bad, _error("batch_size")),
-               F.col("inv_error"), F.col("ref_error")))
+               earlier_error(name_error(), F.col("inv_error")), F.col("ref_error")))
            .drop("inv_error", "ref_error"))
     return out
 
@@ -352,9 +363,9 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
         size_bad = size_bad | (F.col("rows") > max_rows)
     static = materialize(
         subs.join(bad_id, SUB_KEYS, "left")
-        .withColumn("static_error", F.coalesce(F.col("pre_error"),
+        .withColumn("static_error", F.coalesce(F.when(name_error().isNull(), F.col("pre_error")),
                                                F.when(size_bad, _error("batch_size")),
-                                               F.col("_inv")))
+                                               earlier_error(name_error(), F.col("_inv"))))
         .drop("_inv"))
     ok = static.where(F.col("static_error").isNull()).select("position")
     rows = staged.join(ok, "position", "left_semi")

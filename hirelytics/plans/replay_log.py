@@ -62,6 +62,13 @@ def replay_submissions(sub: Submissions, hires: DataFrame, departments: DataFram
     )
 
 
+def replay_dimension_submissions(sub: Submissions, departments: DataFrame, jobs: DataFrame,
+                                 max_rows: int | None = MAX_BATCH_ROWS) -> RP.DimensionReplay:
+    """Apply submissions to departments and jobs alone, without reading any hires."""
+    subs = materialize(RP.number_submissions(sub.subs))
+    return RP.replay_dimensions(subs, sub.dim_rows, stored_dimensions(departments, jobs), max_rows)
+
+
 def outcome_rows(outcomes: DataFrame) -> DataFrame:
     """Outcomes in report form: receipt for accepted submissions, first
     error for rejected ones."""
@@ -100,6 +107,13 @@ def write_tables(result: LoadResult, out: str) -> tuple[DataFrame, DataFrame, Da
     return written[0], written[1], written[2]
 
 
+def write_load(result: LoadResult, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like ``write_tables``, with a table ``outcomes`` beside the others that holds each
+    submission's receipt or first error."""
+    outcome_rows(result.outcomes).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/outcomes")
+    return write_tables(result, out)
+
+
 def dimension_history(result: LoadResult, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every state of every department and job id: the stored name
     (position 0) and each accepted write, marked 'stored', 'inserted',

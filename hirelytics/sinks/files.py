@@ -39,13 +39,11 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
 
 def _write_single_file(lines: DataFrame, folder: str, name: str, line_sep: str) -> str:
     """Write the ``value`` column of ``lines`` (ordered by ``_pos``) as one
-    text file ``folder/name``; the target must not exist yet."""
+    text file ``folder/name``, in place of an earlier report of that name."""
     spark = lines.sparkSession
     ensure_folder(spark, folder)
     target = f"{folder.rstrip('/')}/{name}"
     fs, target_path = _hadoop(spark, target)
-    if fs.exists(target_path):
-        raise FileExistsError(f"{target} exists; write reports to a new folder")
     tmp = f"{folder.rstrip('/')}/_{name}.{uuid.uuid4().hex[:8]}.tmp"
     (lines.orderBy("_pos").select("value").coalesce(1)
      .write.option("lineSep", line_sep).text(tmp))
@@ -54,8 +52,11 @@ def _write_single_file(lines: DataFrame, folder: str, name: str, line_sep: str)
              if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {tmp}, found {len(parts)}")
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move the report to {target}")
+    # The report is complete before the earlier one is written over.
+    if not spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            tmp_fs, parts[0], fs, target_path, False, True,
+            spark.sparkContext._jsc.hadoopConfiguration()):
+        raise RuntimeError(f"could not write the report to {target}")
     tmp_fs.delete(tmp_path, True)
     return target
 
@@ -106,7 +107,7 @@ def report_json_lines(report: DataFrame, order: list[Column]) -> DataFrame:
     """The lines of a two-space indented JSON array of the report rows."""
     cols = report.columns
     numbered = with_ordinal(report, order, "_n")
-    total = report.agg(F.count(F.lit(1)).alias("_total"))
+    total = numbered.agg(F.count(F.lit(1)).alias("_total"))
     members = [F.concat(F.lit(f'    "{c}": '), _json_value(F.col(c))) for c in cols]
     obj = F.concat(F.lit("  {\n"), F.concat_ws(",\n", *members), F.lit("\n  }"))
     # ``total`` is one aggregated row, joined on a constant key.
@@ -116,8 +117,10 @@ def report_json_lines(report: DataFrame, order: list[Column]) -> DataFrame:
                     F.concat(obj, F.when(F.col("_n") < F.col("_total"), F.lit(","))
                              .otherwise(F.lit(""))).alias("value")))
     spark = report.sparkSession
+    if numbered.isEmpty():
+        return spark.range(1).select(F.lit(0).alias("_pos"), F.lit("[]").alias("value"))
     edges = spark.range(2).select(
-        F.when(F.col("id") == 0, F.lit(0)).otherwise(F.lit(2**31 - 1)).alias("_pos"),
+        F.when(F.col("id") == 0, F.lit(0)).otherwise(F.lit(2**63 - 1)).alias("_pos"),
         F.when(F.col("id") == 0, F.lit("[")).otherwise(F.lit("]")).alias("value"))
     return edges.unionByName(body)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelytics.functions.text import clean_text
 from hirelytics.sources.json_batches import KNOWN_TABLES, missing_required
+from hirelytics.specs import MAX_BATCH_ROWS
 
 # A record: quoted sections (which may span lines) or runs of any other
 # characters up to an unquoted line break.  Empty lines match nothing and
@@ -24,8 +25,10 @@ from hirelytics.sources.json_batches import KNOWN_TABLES, missing_required
 RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
 
 # A field with the comma before it: a quoted section and whatever follows
-# up to the next comma, or plain text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# up to the next comma, or plain text up to the next comma.  Records get a
+# comma in front, so that no match is empty: an empty match would hide the
+# field after a blank first one.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
@@ -37,7 +40,7 @@ def _unquote(f: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def checks_of(parsed: DataFrame) -> DataFrame:
               .when(F.col("data_rows") == 0, F.lit("no_data_rows"))
               .when(~F.col("target_table").isin(*KNOWN_TABLES), F.lit("unknown_table"))
               .when(F.size(missing) > 0, F.lit("missing_columns"))
-              .when(F.col("data_rows") > 10_000, F.lit("too_many_rows")))
+              .when(F.col("data_rows") > MAX_BATCH_ROWS, F.lit("too_many_rows")))
     return checked.select("*", missing.alias("missing"), reason.alias("reason"))
 
 

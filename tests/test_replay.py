@@ -145,8 +145,12 @@ def test_dimension_history_and_generated_ids(spark, small):
     assert rows(last) == rows(final)
     generated = RL.generated_id_assignments(result)
     assert generated.select("id").distinct().count() == generated.count()
-    explicit = result.hire_replay.writes.where(~F.col("generated")).select("id")
-    assert generated.join(hires.select("id").unionByName(explicit), "id", "left_semi").count() == 0
+    assert generated.join(hires, "id", "left_semi").count() == 0
+    # A key is free when it is generated; later submissions may well update its hire.
+    writes = result.hire_replay.writes
+    made = writes.where("generated").select("id", F.col("position").alias("made_at"))
+    earlier = writes.where(~F.col("generated")).select("id", "position")
+    assert made.join(earlier, "id").where("position <= made_at").count() == 0
     ids = sorted(r["id"] for r in generated.collect())
     if ids:
         assert ids[0] > hires.agg(F.max("id")).first()[0]
