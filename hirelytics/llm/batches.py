@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Text bytes that one numpy step works on; bounds a task's memory, not its input.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 #: Up to so many ids (8 bytes each) are broadcast; more are shuffled.
@@ -30,7 +30,7 @@ def append_by_text(df: DataFrame, text: str, fields: list[StructField],
                    compute: Callable[[pa.Array], list]) -> DataFrame:
     """``df`` with ``fields`` computed from its column ``text``.
 
-    ``compute`` gets the texts of one Arrow batch (nulls included) and returns
+    ``compute`` gets the texts of a small Arrow batch (nulls included) and returns
     one sequence per field.  A column of ``df`` that has the name of a new
     field is replaced.  Rows never move: there is no shuffle.
     """
@@ -41,13 +41,22 @@ def append_by_text(df: DataFrame, text: str, fields: list[StructField],
     names = [f.name for f in kept] + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, at):
             made = [pa.array(x) for x in compute(batch.column(at))]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in places] + made, names=names)
 
     return df.mapInArrow(run, StructType(kept + fields))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` has a few CHUNK_BYTES, so that a task
+    never holds Python objects for all texts of a large batch."""
+    for batch in batches:
+        rows = int(len(batch) * 4 * CHUNK_BYTES / max(batch.column(column).nbytes, 1)) + 1
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a document: a checksum of its id written as text."""
     return F.crc32(F.col(doc_id).cast("string")) % folds

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from hirelytics.llm.batches import append_by_text, fold, gram_hashes, letters, text_chunks
+from hirelytics.llm.batches import (append_by_text, fold, gram_hashes, letters, small_batches,
+                                    text_chunks)
 from hirelytics.sources.tables import read_table
 
 #: Trigrams are hashed into this many classes (as a power of two).
@@ -56,7 +57,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     languages times classes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             names = np.array(batch.column(1).to_pylist(), object)
             at = 0
             for run in text_chunks(batch.column(0).to_pylist(), 1 << 20, 256):

@@ -34,7 +34,7 @@ K1, B = 1.2, 0.75
 #: Terms of a seed that its query uses, rarest first.
 QUERY_TERMS = 32
 #: Words whose ids a task remembers before it starts anew.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 
 
 class WordEncoder:
