@@ -13,8 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 #: Text bytes that one numpy step works on; bounds a task's memory, not its input.
 CHUNK_BYTES = 1 << 20
-
-
+#: Bytes of rows that Spark sends to a Python task at once.
+SENT_BYTES = 4 << 20
 #: Up to so many ids (8 bytes each) are broadcast; more are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -26,6 +26,15 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(docs.columns)
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow``, with batches of a few SENT_BYTES.  Spark's own limit suits short
+    rows; with long texts, both sides of each task would hold dozens of MB at a time.  The
+    session keeps the smaller limit, which changes no results."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SENT_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def append_by_text(df: DataFrame, text: str, fields: list[StructField],
                    compute: Callable[[pa.Array], list]) -> DataFrame:
     """``df`` with ``fields`` computed from its column ``text``.
@@ -45,7 +54,7 @@ def append_by_text(df: DataFrame, text: str, fields: list[StructField],
             made = [pa.array(x) for x in compute(batch.column(at))]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in places] + made, names=names)
 
-    return df.mapInArrow(run, StructType(kept + fields))
+    return map_batches(df, run, StructType(kept + fields))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:

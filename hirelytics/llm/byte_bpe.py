@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 
-from hirelytics.llm.batches import append_by_text, pa_list
+from hirelytics.llm.batches import append_by_text, map_batches, pa_list
 from hirelytics.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -109,5 +109,5 @@ def token_digests(rows: DataFrame) -> DataFrame:
                 "decoded_sha256": [hashlib.sha256(x.as_buffer()).hexdigest()
                                    for x in batch.column("decoded")]})
 
-    return rows.select("doc_id", "ids", "decoded").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_batches(rows.select("doc_id", "ids", "decoded"), digest,
+                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from hirelytics.llm.batches import (append_by_text, fold, gram_hashes, letters, small_batches,
-                                    text_chunks)
+from hirelytics.llm.batches import (append_by_text, fold, gram_hashes, letters, map_batches,
+                                    small_batches, text_chunks)
 from hirelytics.sources.tables import read_table
 
 #: Trigrams are hashed into this many classes (as a power of two).
@@ -70,8 +70,8 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
             yield pa.RecordBatch.from_pydict({"lang": [name], "counts": [total]})
 
     used = docs.select(F.col(text), F.col(lang).cast("string")).na.drop()
-    totals = (used.mapInArrow(count, StructType([StructField("lang", StringType()),
-                                                 StructField("counts", ArrayType(LongType()))]))
+    totals = (map_batches(used, count, StructType([StructField("lang", StringType()),
+                                                    StructField("counts", ArrayType(LongType()))]))
               .select("lang", F.posexplode("counts"))
               .groupBy("lang", "pos").agg(F.sum("col").alias("n"))
               .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("pos", "n"))).alias("all"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelytics.llm.batches import byte_chunks, pa_list
+from hirelytics.llm.batches import byte_chunks, map_batches, pa_list
 from hirelytics.llm.components import components
 from hirelytics.llm.words import shingle_sets
 from hirelytics.session import materialize
@@ -71,7 +71,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                     pa_list([band_keys(s) if len(s) else s[:0] for s in sets], np.int64)],
                     names=["doc_id", "n_shingles", "digest", "bands"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return map_batches(docs, describe, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -160,8 +160,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     + [pa.array(found, pa.binary())],
                     names=["doc_id", "component", "blocks", "block", "shingles"])
 
-    full = (grouped.join(docs.select("doc_id", "text"), "doc_id").mapInArrow(
-        shingles, "doc_id long, component long, blocks int, block int, shingles binary"))
+    full = map_batches(grouped.join(docs.select("doc_id", "text"), "doc_id"), shingles,
+                       "doc_id long, component long, blocks int, block int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (full.select("*", other.alias("other"))
              .select("component", "doc_id", "block", "shingles",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirelytics.llm.batches import byte_chunks
+from hirelytics.llm.batches import byte_chunks, map_batches
 from hirelytics.llm.words import range_hashes, word_ranges
 from hirelytics.sources.tables import read_table
 
@@ -28,7 +28,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 #: Text bytes of one shard.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 #: BM25: how soon repeats of a term stop counting, and how much length matters.
 K1, B = 1.2, 0.75
 #: Terms of a seed that its query uses, rarest first.
@@ -212,7 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         out["sequence_id"] += int(rows["shard"].iloc[0]) << 32
         return out[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]]
 
-    return (docs.mapInArrow(tokenise, "doc_id long, ids binary")
+    return (map_batches(docs, tokenise, "doc_id long, ids binary")
             .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
             .groupBy("shard").applyInPandas(
                 fill, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelytics.llm.batches import BROADCAST_IDS, byte_chunks
+from hirelytics.llm.batches import BROADCAST_IDS, byte_chunks, map_batches
 from hirelytics.llm.suffix_order import repeated_starts
 from hirelytics.llm.words import range_hashes, window_hashes
 from hirelytics.session import materialize
@@ -26,7 +26,7 @@ PASSAGE_BYTES = 200
 #: Bytes of an anchor.
 GRAM_BYTES = 40
 #: Repeated anchors in one shard, about; each brings some hundred bytes to sort.
-SHARD_MARKS = 40_000
+SHARD_MARKS = 15_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -70,7 +70,7 @@ def find_anchors(docs: DataFrame) -> DataFrame:
                     "gram": grams, "doc_id": batch.column(0).take(pa.array(row + owner)),
                     "start": first - offsets[owner], "starts": count.astype(np.int32)})
 
-    return docs.mapInArrow(find, "gram long, doc_id long, start long, starts int")
+    return map_batches(docs, find, "gram long, doc_id long, start long, starts int")
 
 
 def repeated_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -119,7 +119,7 @@ def contexts(marked: DataFrame) -> DataFrame:
                     [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                      pa.array(columns[2], pa.binary())], names=["context_key", "gram", "context"])
 
-    return marked.mapInArrow(cut, "context_key long, gram long, context binary")
+    return map_batches(marked, cut, "context_key long, gram long, context binary")
 
 
 def context_places(marked: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def context_places(marked: DataFrame) -> DataFrame:
                     "context_key": keys, "doc_id": batch.column(0).take(pa.array(owner)),
                     "start": start})
 
-    return marked.mapInArrow(place, "context_key long, doc_id long, start long")
+    return map_batches(marked, place, "context_key long, doc_id long, start long")
 
 
 def context_ranges(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -187,8 +187,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 "text": pa.array([k.decode(errors="ignore") for k in kept], pa.string()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(count, pa.int64())})
 
-    return marked.select("doc_id", "text").join(spans, "doc_id").mapInArrow(
-        cut, "doc_id long, kept binary, text string, n_removed long, n_spans long")
+    return map_batches(
+        marked.select("doc_id", "text").join(spans, "doc_id"), cut,
+        "doc_id long, kept binary, text string, n_removed long, n_spans long")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

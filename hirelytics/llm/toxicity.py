@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from hirelytics.llm.batches import (append_by_text, fold, gram_hashes, letters, pa_list,
-                                    text_chunks)
+from hirelytics.llm.batches import (append_by_text, fold, gram_hashes, letters, map_batches,
+                                    pa_list, text_chunks)
 from hirelytics.sources.tables import read_table
 
 #: Characters in an n-gram (a word's edges count as characters).
@@ -120,9 +120,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         model = fit(list(rows["grams"]), rows["toxic"].to_numpy())
         return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
-    made = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(extract, "toxic int, grams array<int>")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("text", F.col("toxic").cast("int").alias("toxic")))
+    made = (map_batches(rows, extract, "toxic int, grams array<int>")
             .groupBy().applyInPandas(train, "weights binary, bias double").collect())
     if not made:
         return fit([], np.empty(0))
