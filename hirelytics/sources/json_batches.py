@@ -3,7 +3,9 @@
 Payloads are parsed into Spark's variant type and the ``rows`` array is
 exploded, so every record becomes a row on the executors; nothing is
 decoded on the driver.  Values keep their JSON type long enough to tell a
-string from a number, a boolean or a nested value.
+string from a number, a boolean or a nested value.  A variant makes no
+difference between ``17`` and ``17.0``, so payloads with such numbers keep
+their text as well.
 """
 
 from __future__ import annotations
@@ -31,7 +33,15 @@ def parse_payloads(batches: DataFrame) -> DataFrame:
     """Batches with their payload parsed once into a variant column
     ``_doc`` (null when it does not parse); later steps read the variant."""
     allow_duplicate_keys(batches.sparkSession)
-    return batches.select("*", F.try_parse_json(F.col("payload")).alias("_doc")).drop("payload")
+    return batches.select("*", F.try_parse_json(F.col("payload")).alias("_doc"),
+                          _record_texts(F.col("payload")).alias("_texts")).drop("payload")
+
+
+def _record_texts(payload: Column) -> Column:
+    """The JSON text of each record, if the payload may hold a number with a
+    fraction or an exponent; else null, which spares a second parse."""
+    return F.when(payload.rlike(r":\s*-?[0-9]+[.eE]"),
+                  F.from_json(payload, "rows array<string>")["rows"])
 
 
 def _doc(batches: DataFrame) -> Column:
@@ -43,18 +53,33 @@ def _doc(batches: DataFrame) -> Column:
 
 def _records(batches: DataFrame) -> DataFrame:
     rows = F.try_variant_get(_doc(batches), "$.rows", "array<variant>")
-    return (batches.select("*", rows.alias("_rows"))
+    texts = F.col("_texts") if "_texts" in batches.columns else _record_texts(F.col("payload"))
+    return (batches.select("*", rows.alias("_rows"), texts.alias("_all_texts"))
             .select("*", F.posexplode("_rows").alias("_pos", "_rec"))
             .withColumn("record_no", (F.col("_pos") + 1).cast("int"))
             .withColumn("_obj", F.try_variant_get(F.col("_rec"), "$", "map<string,variant>"))
-            .drop("_rows", "_pos", "_doc"))
+            .withColumn("_written", F.map_entries(F.from_json(
+                F.get("_all_texts", F.col("_pos")), "map<string,string>")))
+            .drop("_rows", "_pos", "_doc", "_texts", "_all_texts"))
+
+
+def _number_text(key: Column, v: Column) -> Column:
+    """A number as text, ``17.0`` told from ``17`` (of a repeated key, the last one)."""
+    same = F.filter("_written", lambda entry: entry["key"] == key)
+    return F.coalesce(F.try_element_at(same, F.lit(-1))["value"], F.to_json(v))
 
 
-def _as_text(v: Column) -> Column:
+def _is_number(kind: Column) -> Column:
+    return kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+
+
+def _as_text(key: Column, v: Column) -> Column:
     """A JSON value as text: strings as they are, null as null, anything
     else as its compact JSON text (integers as decimal digits)."""
+    kind = F.schema_of_variant(v)
     return (F.when(F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+            .when(kind == "STRING", F.variant_get(v, "$", "string"))
+            .when(_is_number(kind), _number_text(key, v))
             .otherwise(F.to_json(v)))
 
 
@@ -63,7 +88,7 @@ def json_batch_ingest(batches: DataFrame) -> DataFrame:
     record_no and the record's fields as text (an empty map for elements
     that are not objects)."""
     rec = _records(batches)
-    fields = F.coalesce(F.transform_values("_obj", lambda k, v: _as_text(v)),
+    fields = F.coalesce(F.transform_values("_obj", _as_text),
                         F.create_map().cast("map<string,string>"))
     return rec.select("batch_id", "record_no", fields.alias("fields"))
 
@@ -74,13 +99,13 @@ def field_value(obj: Column, key: str) -> Column:
     non-integer numbers and non-empty arrays or objects are invalid (null)."""
     v = obj[key]
     kind = F.schema_of_variant(v)
-    integer = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    number = _number_text(F.lit(key), v)
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(""))
             .when(kind == "STRING", clean_text(F.variant_get(v, "$", "string")))
             .when(kind == "BOOLEAN",
                   F.when(F.variant_get(v, "$", "boolean"), F.lit(None).cast("string"))
                   .otherwise(F.lit("")))
-            .when(integer, F.to_json(v))
+            .when(_is_number(kind), F.when(number.rlike("^-?[0-9]+$"), number))
             .when(kind.startswith("ARRAY"),
                   F.when(F.size(F.variant_get(v, "$", "array<variant>")) == 0, F.lit("")))
             .when(kind.startswith("OBJECT"), F.when(kind == "OBJECT<>", F.lit(""))))

@@ -93,6 +93,9 @@ BATCHES = {
     3: ("hired_employees", '{"rows": []}'),
     4: ("hired_employees", '{"rows": [{"id": "1"'),
     5: ("hired_employees", '{"data": []}'),
+    6: ("hired_employees", '{"rows": [{"id": 17.0, "name": "17.0", "datetime": "2021", '
+                           '"department_id": 3, "job_id": 2.50}, 8, {"id": 4.0, "id": 4, '
+                           '"name": "x", "datetime": -0.0, "department_id": 5, "job_id": 5.0}]}'),
 }
 
 
@@ -135,6 +138,8 @@ def test_conform_to_table_judges_json_types(spark):
     assert got[12] == ("", "Bo", "", "", "")
     assert got[13] == ("", "", "", "", "")
     assert got[21] == (None, None, None, None, "12345678901")
+    assert got[61] == (None, "17.0", "2021", "3", None)
+    assert got[63] == ("4", "x", None, "5", None)
 
 
 def test_required_columns_and_sizes(spark, small):
