@@ -76,7 +76,9 @@ def test_sql_round_trip_keeps_values(spark, small):
     sentinel = spark.createDataFrame(
         [(10**9, "Undated", datetime(9999, 12, 31, 23, 59, 59, tzinfo=timezone.utc), 1, 1)],
         hires.schema)
-    hires = hires.unionByName(sentinel)
+    endless = sentinel.withColumns({"id": F.lit(10**9 + 1).cast("bigint"),
+                                    "name": F.repeat(F.lit("Élan "), 8_000)})
+    hires = hires.unionByName(sentinel).unionByName(endless)
     SQ.publish_tables(hires, d, j, url)
     h2, d2, j2 = SQ.read_tables(spark, url, partitions=4)
     assert rows(h2) == rows(hires) and rows(d2) == rows(d) and rows(j2) == rows(j)
