@@ -397,14 +397,12 @@ def load_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     """Load the CSV files one after another and stop at the first that
     fails; write the tables as the loaded files left them; report each
     file's status."""
-    files = _files(spark, folder)
-    first = RL.replay_submissions(SB.csv_files(files), *read_stored(spark, folder))
-    outcomes = first.outcomes
+    stored = read_stored(spark, folder)
+    result = RL.replay_submissions(SB.csv_files(_files(spark, folder)), *stored)
+    outcomes = result.outcomes
     stop = outcomes.where(~F.col("accepted")).agg(F.min("position").alias("p")).first()["p"]
-    loaded = outcomes.where(F.col("position") < stop) if stop is not None else outcomes
-    kept = files.join(loaded.select(F.col("submission_id").alias("file_id")), "file_id", "left_semi")
-    second = RL.replay_submissions(SB.csv_files(kept), *read_stored(spark, folder))
-    RL.write_load(second, out or scratch_path(spark, "load_all"))
+    kept = result if stop is None else RL.result_before(result, stop, *stored)
+    RL.write_load(kept, out or scratch_path(spark, "load_all"))
     status = F.lit("loaded") if stop is None else (
         F.when(F.col("position") < stop, F.lit("loaded"))
         .when(F.col("position") == stop, F.lit("rejected")).otherwise(F.lit("not_attempted")))

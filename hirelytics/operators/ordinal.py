@@ -42,5 +42,5 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str,
     local = F.col("_ord_seq") - F.shiftleft(F.col("_ord_part").cast("bigint"), _LOCAL_BITS)
     # One offset row per partition, bounded by the partition count.
     return (tagged.join(F.broadcast(offsets), "_ord_part")
-            .withColumn(name, (F.col("_ord_offset") + local + 1).cast("int"))
+            .withColumn(name, (F.col("_ord_offset") + local + 1).cast("bigint"))
             .drop("_ord_part", "_ord_seq", "_ord_offset"))

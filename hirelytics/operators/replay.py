@@ -68,7 +68,9 @@ def submission_order() -> list[Column]:
 
 def number_submissions(subs: DataFrame) -> DataFrame:
     """Attach ``position`` 1..n in replay order (arrival, source, id)."""
-    return with_ordinal(subs, submission_order(), "position")
+    # Submissions, unlike their rows, fit 32 bits.
+    return (with_ordinal(subs, submission_order(), "position")
+            .withColumn("position", F.col("position").cast("int")))
 
 
 def _error(rule: str, row: Column | None = None, field: Column | None = None) -> Column:
@@ -388,8 +390,12 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
         acc_finals = finals.join(guess, "position", "left_semi")
         writes = stored.unionByName(acc_finals.select("target", "id", "name", "position", "row_no"))
         first = writes.groupBy("target", "id").agg(F.min("position").alias("first_pos"))
-        nxt = Window.partitionBy("target", "id").orderBy("position")
-        spans = writes.withColumn("_next", F.lead("position").over(nxt))
+        # How long each id kept a name.  Writing the same name again begins no new
+        # span, so lists that are sent again and again add none.
+        by_id = Window.partitionBy("target", "id").orderBy("position")
+        spans = (writes.withColumn("_old", F.lag("name").over(by_id))
+                 .where(~F.col("name").eqNullSafe(F.col("_old")) | (F.col("position") == 0))
+                 .withColumn("_next", F.lead("position").over(by_id)).drop("_old"))
         # New ids repeated inside a submission.
         dup = (repeated.join(first, ["target", "id"], "left")
                .where(F.col("first_pos").isNull() | (F.col("first_pos") >= F.col("position")))

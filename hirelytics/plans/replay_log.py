@@ -9,7 +9,7 @@ set-based replay of ``operators.replay``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,18 +50,39 @@ def replay_submissions(sub: Submissions, hires: DataFrame, departments: DataFram
     cols = ["source", "submission_id", "position", "target", "rows", "accepted", "error"]
     outcomes = (dims.outcomes.select(*cols).unionByName(hire.outcomes.select(*cols))
                 .unionByName(other_out.select(*cols)))
-    final_dims = materialize(dims.final)
     return LoadResult(
         outcomes=outcomes,
         hires=hire.final,
-        departments=final_dims.where(F.col("target") == DEPARTMENTS)
-        .select("id", F.col("name").alias("department")),
-        jobs=final_dims.where(F.col("target") == JOBS).select("id", F.col("name").alias("job")),
+        **_dimension_tables(materialize(dims.final)),
         hire_replay=hire,
         dimension_replay=dims,
     )
 
 
+def result_before(result: LoadResult, stop: int, hires: DataFrame, departments: DataFrame,
+                  jobs: DataFrame) -> LoadResult:
+    """The load as it stood just before position ``stop``, from the stored tables and
+    the writes decided already.  Later submissions never change earlier decisions."""
+    earlier = F.col("position") < stop
+    hire = replace(result.hire_replay, writes=result.hire_replay.writes.where(earlier))
+    dims = replace(result.dimension_replay, writes=result.dimension_replay.writes.where(earlier))
+    named = (stored_dimensions(departments, jobs).withColumn("position", F.lit(0))
+             .unionByName(dims.writes.select("target", "id", "name", "position"))
+             .groupBy("target", "id").agg(F.max_by("name", "position").alias("name")))
+    return LoadResult(
+        outcomes=result.outcomes.where(earlier), hires=RP.apply_writes(hires, hire.writes),
+        **_dimension_tables(named), hire_replay=hire, dimension_replay=dims)
+
+
+def _dimension_tables(named: DataFrame) -> dict[str, DataFrame]:
+    """The departments and jobs in (target, id, name)."""
+    return {
+        "departments": named.where(F.col("target") == DEPARTMENTS)
+        .select("id", F.col("name").alias("department")),
+        "jobs": named.where(F.col("target") == JOBS).select("id", F.col("name").alias("job")),
+    }
+
+
 def replay_dimension_submissions(sub: Submissions, departments: DataFrame, jobs: DataFrame,
                                  max_rows: int | None = MAX_BATCH_ROWS) -> RP.DimensionReplay:
     """Apply submissions to departments and jobs alone, without reading any hires."""

@@ -138,14 +138,19 @@ def count_order() -> list[Column]:
     return [F.col("hired").desc(), F.col("id").asc()]
 
 
+def _ranked(report: DataFrame, order: list[Column]) -> DataFrame:
+    return (with_ordinal(report, order, "position")
+            .withColumn("position", F.col("position").cast("int")))
+
+
 def sort_alphabetical(report: DataFrame) -> DataFrame:
     """The hires-by-quarter rows with their position in alphabetical order."""
-    return with_ordinal(report, alphabetical_order("department", "job"), "position")
+    return _ranked(report, alphabetical_order("department", "job"))
 
 
 def sort_by_count(report: DataFrame) -> DataFrame:
     """The above-mean rows with their position, most hires first."""
-    return with_ordinal(report, count_order(), "position")
+    return _ranked(report, count_order())
 
 
 # -- reports -----------------------------------------------------------------------

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from dataclasses import fields, replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -131,6 +132,21 @@ def test_stopped_load_resumes_to_the_same_tables(spark, small, out_dir):
     assert rows(RL.table_rows(*again)) == want
 
 
+def test_tables_before_a_position_equal_a_load_that_ends_there(spark, small):
+    sub = jobs.all_submissions(spark, small)
+    stored = read_stored(spark, small)
+    full = RL.replay_submissions(sub, *stored)
+    stop = full.outcomes.where("accepted").agg(F.percentile_approx("position", 0.5)).first()[0]
+    keys = ["source", "submission_id"]
+    done = full.outcomes.where(F.col("position") < stop).select(*keys)
+    part = replace(sub, **{f.name: getattr(sub, f.name).join(done, keys, "left_semi")
+                           for f in fields(sub)})
+    want, got = RL.replay_submissions(part, *stored), RL.result_before(full, stop, *stored)
+    for table in ("hires", "departments", "jobs"):
+        assert rows(getattr(got, table)) == rows(getattr(want, table))
+    assert rows(RL.outcome_rows(got.outcomes)) == rows(RL.outcome_rows(want.outcomes))
+
+
 def test_dimension_history_and_generated_ids(spark, small):
     sub = jobs.all_submissions(spark, small)
     hires, d, j = read_stored(spark, small)
