@@ -17,6 +17,7 @@ import sequential_replay as S
 from helpers import rows
 from hirelytics import jobs
 from hirelytics.operators import cleaning as C
+from hirelytics.operators.replay import replay_dimensions
 from hirelytics.plans import loads as L
 from hirelytics.plans import replay_log as RL
 from hirelytics.plans import resumable as RS
@@ -224,6 +225,30 @@ def test_stored_name_clash_blocks_uploads_until_resolved(spark):
     assert rows(result.departments) == [(1, "Sales"), (2, "Support"), (3, "Legal")]
 
 
+def test_names_sent_again_and_again_stay_taken(spark):
+    # Made-up uploads: ten send the same two departments, one takes a name in use, one
+    # renames its holder, after which the name is free, and the old holder wants it back.
+    lists = [[(1, "Sales"), (2, "Legal")]] * 10 + [
+        [(3, "Sales")], [(1, "Trade")], [(3, "Sales")], [(1, "Sales")]]
+    start = datetime(2024, 7, 1)
+    staged = spark.createDataFrame(
+        [("department_feed", n, n, str(i), i, name) for n, sent in enumerate(lists, 1)
+         for i, name in sent],
+        "source string, submission_id bigint, row_no int, txt_id string, id bigint, name string")
+    subs = spark.createDataFrame(
+        [("department_feed", n, start + timedelta(hours=n), "departments", len(sent), n)
+         for n, sent in enumerate(lists, 1)],
+        "source string, submission_id bigint, arrival timestamp, target string, rows bigint, "
+        "position int").withColumn(
+            "pre_error", F.lit(None).cast("struct<rule:string,row:int,field:string>"))
+    current = spark.createDataFrame([("departments", 1, "Sales")], "target string, id bigint, name string")
+    staged = staged.withColumn("target", F.lit("departments"))
+    result = replay_dimensions(subs, staged, current)
+    refused = result.outcomes.where(~F.col("accepted")).select("position")
+    assert rows(refused) == [(11,), (14,)]
+    assert rows(result.final.select("id", "name")) == [(1, "Trade"), (2, "Legal"), (3, "Sales")]
+
+
 def test_check_unique_names_reports_kept_stored_clash(spark):
     from hirelytics.operators import checks as K
     # Made-up departments where ids 1 and 2 share a name; upload 1 leaves
