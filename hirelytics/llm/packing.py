@@ -1,8 +1,9 @@
 """Packing documents into full training sequences with related neighbours.
 
-Documents are tokenised once and dealt into shards.  Each shard builds a BM25
-inverted index of its documents.  A seed document queries it for unused neighbours,
-which fill the seed's sequence until it is full.
+Documents are tokenised once and sorted by likeness: the more telling terms two of
+them share, the nearer they tend to stand.  Runs of that order make shards, each with
+a BM25 inverted index.  A seed document queries it for unused neighbours, which fill
+the seed's sequence until it is full.
 """
 
 from __future__ import annotations
@@ -13,28 +14,33 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelytics.llm.batches import byte_chunks, map_batches
 from hirelytics.llm.words import range_hashes, word_ranges
+from hirelytics.session import materialize
 from hirelytics.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Follows every document.
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
-#: Text bytes of one shard.
-SHARD_BYTES = 8 << 20
+#: Tokens of one shard, and how many each document counts for besides its own.
+SHARD_TOKENS, DOCUMENT_TOKENS = 2_500_000, 100
+#: Shards that one task packs, about.
+TASK_SHARDS = 4
+#: Terms in a document's likeness key.  Each splits the documents that agree so far.
+KEY_TERMS = 8
 #: BM25: how soon repeats of a term stop counting, and how much length matters.
 K1, B = 1.2, 0.75
-#: Terms of a seed that its query uses, rarest first.
-QUERY_TERMS = 32
+#: A term in more than one of so many documents of a shard is kept as a full row.
+COMMON = 4
 #: Words whose ids a task remembers before it starts anew.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 900_000
 
 
 class WordEncoder:
@@ -98,10 +104,29 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def rarity(documents: int, df: np.ndarray) -> np.ndarray:
+    """The BM25 weight of terms that ``df`` of all documents have."""
+    return np.log1p((documents - df + 0.5) / (df + 0.5))
+
+
+def term_ranks(documents: int, df: np.ndarray) -> np.ndarray:
+    """KEY_TERMS random orders of all terms, in which rare terms tend to come first.
+
+    The chance that two documents have the same first term in an order is the share
+    of their terms, weighted by rarity, that both have.  Terms of a single document
+    and the end mark come last, as they relate nothing.
+    """
+    draw = np.random.default_rng(1).exponential(size=(KEY_TERMS, len(df))) / rarity(documents, df)
+    draw[:, df < 2] = np.inf
+    draw[:, END_OF_DOCUMENT] = np.inf
+    return draw.argsort(1, kind="stable").argsort(1, kind="stable").astype(np.uint32)
+
+
 class LexicalIndex:
-    """A BM25 inverted index of the documents of one shard."""
+    """A BM25 inverted index of the documents of one shard.  ``weights`` has the rarity
+    of each term in the whole corpus; without it, the shard is the corpus."""
 
-    def __init__(self, ids: list[np.ndarray]):
+    def __init__(self, ids: list[np.ndarray], weights: np.ndarray | None = None):
         sizes = np.array([len(x) for x in ids])
         owner = np.repeat(np.arange(len(ids)), sizes)
         keys, tf = np.unique((np.concatenate(ids).astype(np.int64) << 32) | owner,
@@ -110,39 +135,47 @@ class LexicalIndex:
         heads = np.flatnonzero(np.diff(term, prepend=-1))
         self.bounds = np.append(heads, len(keys))
         df = np.diff(self.bounds)
-        idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5))
+        idf = rarity(len(ids), df) if weights is None else weights[term[heads]]
         length = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
         number = np.repeat(np.arange(len(heads)), df)
         self.weight = idf[number] * tf * (K1 + 1) / (tf + length[self.document])
-        # The terms of each document, rarest first; those of one document find nothing.
+        # The terms of each document; those of one document find nothing.
         useful = np.flatnonzero(df[number] > 1)
-        order = useful[np.lexsort((df[number[useful]], self.document[useful]))]
+        order = useful[np.argsort(self.document[useful], kind="stable")]
         self.terms = number[order]
         self.term_bounds = np.searchsorted(self.document[order], np.arange(len(ids) + 1))
         self.count = len(ids)
+        common = np.flatnonzero(df * COMMON > len(ids))
+        self.row = np.full(len(heads), -1)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(ids)), np.float32)
+        inside = np.flatnonzero(self.row[number] >= 0)
+        self.table[self.row[number[inside]], self.document[inside]] = self.weight[inside]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share rare terms with the seed, best first."""
-        start = self.term_bounds[seed]
-        terms = self.terms[start:min(start + QUERY_TERMS, self.term_bounds[seed + 1])]
-        if not len(terms):
-            return terms
-        places = np.concatenate([np.arange(self.bounds[t], self.bounds[t + 1]) for t in terms])
+        """Unused documents that share terms with the seed, best first."""
+        terms = self.terms[self.term_bounds[seed]:self.term_bounds[seed + 1]]
+        rows = self.row[terms]
+        starts, ends = self.bounds[terms[rows < 0]], self.bounds[terms[rows < 0] + 1]
+        bounds = np.concatenate(([0], np.cumsum(ends - starts)))
+        places = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
         score = np.bincount(self.document[places], self.weight[places], minlength=self.count)
-        score *= unused
+        score = (score + self.table[rows[rows >= 0]].sum(0)) * unused
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def pack(ids: list[np.ndarray], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
+def pack(ids: list[np.ndarray], size: int = SEQUENCE_TOKENS, weights: np.ndarray | None = None
+         ) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token once.
 
     A sequence takes its seed, then the best unused neighbours that still fit whole,
     then the start of the best one that doesn't; the rest of that one seeds the next
     sequence.  So only the last sequence can have padding.
     """
-    index = LexicalIndex(ids)
-    unused = np.array([len(x) > 0 for x in ids])
+    index = LexicalIndex(ids, weights)
+    lengths = np.array([len(x) for x in ids])
+    unused = lengths > 0
     pieces, sequence, filled, following = [], 0, 0, 0
 
     def put(document: int, start: int) -> int:
@@ -169,54 +202,122 @@ def pack(ids: list[np.ndarray], size: int = SEQUENCE_TOKENS) -> list[tuple[int,
         current, seed = sequence, -1
         if not filled:
             continue
-        late = -1
-        for other in index.neighbours(pieces[-1][0], unused):
-            if len(ids[other]) <= size - filled:
-                put(other, 0)
-                if sequence != current:
-                    break
-            elif late < 0:
-                late = int(other)
+        late, others = -1, index.neighbours(pieces[-1][0], unused)
+        while len(others) and sequence == current:
+            fits = lengths[others] <= size - filled
+            first = int(fits.argmax())
+            if late < 0 and not fits[0]:
+                late = int(others[0])
+            if not fits[first]:
+                break
+            put(int(others[first]), 0)
+            others = others[first + 1:]
         if sequence == current and late >= 0:
             seed, start = late, put(late, 0)
 
 
+def document_frequencies(tokens: DataFrame, terms: int) -> np.ndarray:
+    """How many documents of (ids) have each term.  Each task counts its own first."""
+    kind = id_type(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df = np.zeros(terms, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                # An id that recurs in a document still adds one.
+                df[np.frombuffer(ids.as_buffer(), kind)] += 1
+        found = np.flatnonzero(df)
+        yield pa.RecordBatch.from_pydict({"term": found, "n": df[found]})
+
+    out = np.zeros(terms, np.int64)
+    for row in (map_batches(tokens.select("ids"), count, "term long, n long")
+                .groupBy("term").agg(F.sum("n").alias("n")).collect()):
+        out[row["term"]] = row["n"]
+    return out
+
+
+def id_type(terms: int) -> str:
+    """The smallest type that holds the ids of so many terms."""
+    return "<u2" if terms <= 1 << 16 else "<u4"
+
+
+def by_likeness(tokens: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """(doc_id, ids) with ``likeness``: the rank of the first term in each order."""
+    shared = tokens.sparkSession.sparkContext.broadcast(ranks)
+    kind = id_type(ranks.shape[1])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [shared.value[:, np.frombuffer(x.as_buffer(), kind)].min(1).astype(">u4").tobytes()
+                    for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())],
+                                             names=["doc_id", "ids", "likeness"])
+
+    return map_batches(tokens, describe, "doc_id long, ids binary, likeness binary")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Pieces of (doc_id, text): doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset.  Every document ends with an end mark, so an empty or null
-    text makes a piece of one token.  Each task holds one shard of bounded size."""
+    text makes a piece of one token.
+
+    Tasks take runs of the order by likeness and pack them shard by shard, so none
+    holds more than a shard of bounded size, however many documents are alike.
+    """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(size // SHARD_BYTES) + 1
+    terms = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
+    terms = max(terms, END_OF_DOCUMENT) + 1
+    kind = id_type(terms)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
         for batch in batches:
             for row, data, offsets in byte_chunks(batch.column(1)):
-                ids = [np.append(x, END_OF_DOCUMENT).astype("<u4").tobytes()
+                ids = [np.append(x, END_OF_DOCUMENT).astype(kind).tobytes()
                        for x in encoder.encode(data, offsets)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(ids)), pa.array(ids, pa.binary())],
                     names=["doc_id", "ids"])
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", kind="stable")
-        ids = [np.frombuffer(x, "<u4") for x in rows["ids"]]
-        out = pd.DataFrame(pack(ids), columns=["row", "start", "length", "sequence_id", "offset"])
-        out["ids_crc32"] = [zlib.crc32(ids[r][s:s + n].tobytes()) for r, s, n in
-                            zip(out["row"], out["start"], out["length"])]
-        out["doc_tokens"] = np.array([len(x) for x in ids])[out["row"]]
-        out["doc_id"] = rows["doc_id"].to_numpy()[out["row"]]
-        out["sequence_id"] += int(rows["shard"].iloc[0]) << 32
-        return out[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]]
-
-    return (map_batches(docs, tokenise, "doc_id long, ids binary")
-            .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(
-                fill, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                      "sequence_id long, offset long"))
+    tokens = materialize(map_batches(docs.select("doc_id", "text"), tokenise, "doc_id long, ids binary"))
+    size = tokens.agg(F.count("*").alias("n"), F.sum(F.octet_length("ids")).alias("bytes")).first()
+    df = document_frequencies(tokens, terms)
+    weights = spark.sparkContext.broadcast(rarity(size["n"], df))
+
+    def fill(doc_ids: list[int | None], ids: list[np.ndarray], sequence: int) -> pa.RecordBatch:
+        row, start, length, own, offset = np.array(pack(ids, weights=weights.value), np.int64).T
+        return pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(doc_ids, pa.int64()).take(pa.array(row)), "start": start, "length": length,
+            "ids_crc32": np.array([zlib.crc32(ids[r][s:s + n].astype("<u4").tobytes())
+                                   for r, s, n in zip(row, start, length)], np.int64),
+            "doc_tokens": np.array([len(x) for x in ids], np.int64)[row],
+            "sequence_id": sequence + own, "offset": offset})
+
+    def fill_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 32
+        doc_ids, ids, held = [], [], 0
+        for batch in batches:
+            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = np.frombuffer(data, kind)
+                if ids and held + len(own) + DOCUMENT_TOKENS > SHARD_TOKENS:
+                    out = fill(doc_ids, ids, sequence)
+                    sequence = out.column("sequence_id")[-1].as_py() + 1
+                    yield out
+                    doc_ids, ids, held = [], [], 0
+                doc_ids.append(doc_id)
+                ids.append(own)
+                held += len(own) + DOCUMENT_TOKENS
+        if ids:
+            yield fill(doc_ids, ids, sequence)
+
+    total = (size["bytes"] or 0) // np.dtype(kind).itemsize + size["n"] * DOCUMENT_TOKENS
+    tasks = total // (TASK_SHARDS * SHARD_TOKENS) + 1
+    order = ["likeness", "doc_id"]
+    dealt = (by_likeness(tokens, term_ranks(size["n"], df)).repartitionByRange(tasks, *order)
+             .sortWithinPartitions(*order).select("doc_id", "ids"))
+    return map_batches(dealt, fill_all, "doc_id long, start long, length long, ids_crc32 long, "
+                                        "doc_tokens long, sequence_id long, offset long")
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None

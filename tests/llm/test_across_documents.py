@@ -125,6 +125,31 @@ def test_packing_prefers_related_documents():
     assert sorted(map(sorted, groups.values())) == [[0, 2], [1, 3]]
 
 
+def test_packing_finds_related_documents_among_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 12_000)
+    texts = []
+    for i in range(150):
+        # Two documents of one subject, whose ids are far apart.
+        own = [prose(1000 + 7 * i + k, 1) + str(1000 + 37 * i + k) for k in range(60)]
+        texts += [(i, " ".join(own)), (10_000 - i, " ".join(own[::-1]))]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    pieces = packing.pack_documents(rows, packing.read_tokenizer()).toPandas()
+    where = pieces.groupby("doc_id")["sequence_id"].agg(set)
+    assert pieces["sequence_id"].nunique() > 10
+    # Chance would join a tenth.  Some pairs part where a sequence ends.
+    assert sum(bool(where[i] & where[10_000 - i]) for i in range(150)) > 110
+
+
+def test_packing_scores_all_terms_of_a_seed():
+    # The seed shares 40 rare terms with one document and 60 less rare ones with another.
+    rare, other = np.arange(100, 140), np.arange(200, 260)
+    ids = [np.concatenate((rare, other)), rare, other, other[:1], other]
+    ids += [np.arange(1000 + 50 * i, 1050 + 50 * i) for i in range(30)]
+    index, unused = packing.LexicalIndex(ids), np.ones(len(ids), bool)
+    unused[0] = False
+    assert set(index.neighbours(0, unused)) == {1, 2, 3, 4}
+
+
 def test_neighbours_against_all_pairs(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(12, 16))
