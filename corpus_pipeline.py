@@ -18,6 +18,9 @@ from hirelytics.llm.repeated_passages import remove_repeated_passages
 from hirelytics.session import materialize
 from hirelytics.sources.tables import read_table
 
+#: Share of all shingles, in percent, that near duplicates have in common.
+NEAR_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language (no letter in the text); give those without
@@ -30,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = materialize(near_duplicate_groups(docs))
+    groups = materialize(near_duplicate_groups(docs, NEAR_PERCENT))
     return without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
 
 

@@ -9,6 +9,7 @@ become candidates, and candidates are compared on their full sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +25,27 @@ from hirelytics.session import materialize
 from hirelytics.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Least similarity of linked documents, in percent.
+#: Least similarity of linked documents, in percent, unless a caller names another.
 LEAST_PERCENT = 85
-#: A pair at that similarity shares no band once in 25,000 times.
-BANDS, ROWS = 32, 8
+#: A pair at the least similarity shares no band once in so many times, at most.
+MISSED_ONCE_IN = 25_000
+#: Most coordinates of one band.
+MOST_ROWS = 8
 #: Documents and shingles of one block when a group of candidates is compared.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 1_000_000
 
 
-def signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
+def band_sizes(percent: int) -> tuple[int, int]:
+    """Bands, and coordinates in each, by which pairs of that similarity are missed
+    rarely enough.  Less similar pairs need shorter bands."""
+    if not 0 < percent <= 100:
+        raise ValueError("the least similarity must be from 1 to 100 percent")
+    alike = min(percent, 99) / 100
+    rows = min(MOST_ROWS, max(1, round(-1.3 / math.log(alike))))
+    return math.ceil(-math.log(MISSED_ONCE_IN) / math.log(1 - alike ** rows)), rows
+
+
+def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     """The minima of ``size`` rotations of one permutation over the permuted set."""
     first = ((shingles * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
     turns = np.arange(size, dtype=np.uint32)[:, None]
@@ -47,19 +60,21 @@ def signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return least
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of the signature."""
-    bands = signature(shingles).reshape(BANDS, ROWS).astype(np.uint64)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for i in range(ROWS):
+def band_keys(shingles: np.ndarray, count: int, rows: int) -> np.ndarray:
+    """One 64-bit key for each of ``count`` bands of the signature."""
+    bands = signature(shingles, count * rows).reshape(count, rows).astype(np.uint64)
+    keys = np.arange(count, dtype=np.uint64)
+    for i in range(rows):
         keys = (keys ^ bands[:, i]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
     return keys.view(np.int64)
 
 
-def describe_sets(docs: DataFrame) -> DataFrame:
+def describe_sets(docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n_shingles, digest, bands) of (doc_id, text).  The digest tells equal
     sets; a text without words has neither digest nor bands."""
+    size = band_sizes(percent)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in byte_chunks(batch.column(1)):
@@ -68,13 +83,13 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                     batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s)
                               else None for s in sets], pa.binary()),
-                    pa_list([band_keys(s) if len(s) else s[:0] for s in sets], np.int64)],
+                    pa_list([band_keys(s, *size) if len(s) else s[:0] for s in sets], np.int64)],
                     names=["doc_id", "n_shingles", "digest", "bands"])
 
     return map_batches(docs, describe, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of two blocks are similar enough, by exact counts: the product of
     0/1 tables of sets and shingles, a few thousand shingles at a time."""
     sizes = [len(s) for s in left + right]
@@ -93,10 +108,10 @@ def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         common += table[:len(left)] @ table[len(left):].T
     sizes = np.array(sizes)
     union = sizes[:len(left), None] + sizes[None, len(left):] - common
-    return 100 * common >= LEAST_PERCENT * union
+    return 100 * common >= percent * union
 
 
-def block_links(rows: pd.DataFrame) -> pd.DataFrame:
+def block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the similar documents of two blocks of one group (or of
     one): each document to the smallest one that it reaches here."""
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
@@ -107,7 +122,7 @@ def block_links(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = np.flatnonzero(first), np.flatnonzero(~first)
     if not len(a) or not len(b):
         return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-    x, y = np.nonzero(linked([sets[i] for i in a], [sets[i] for i in b]))
+    x, y = np.nonzero(linked([sets[i] for i in a], [sets[i] for i in b], percent))
     x, y, label = a[x], b[y], ids.copy()
     while True:
         low = label.copy()
@@ -119,16 +134,17 @@ def block_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": label})[ids != label]
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for (doc_id, text): the smallest doc_id that
-    a document reaches over links of similar documents, itself included.
+    a document reaches over links of similar documents, itself included.  Documents
+    are similar if they share at least ``percent`` of all their shingles.
 
     Equal sets are compared once.  Candidate groups are compared in pairs of blocks
     of bounded size, so even a group that holds a third of all documents is shared
     out over many tasks, and no pairs are listed.  A null text or one without words
     has no shingles and is linked with nothing.
     """
-    sets = materialize(describe_sets(docs.select("doc_id", "text")))
+    sets = materialize(describe_sets(docs.select("doc_id", "text"), percent))
     known = sets.filter("digest is not null")
     same = known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copies = (known.select("doc_id", "digest").join(same.filter("n > 1"), "digest")
@@ -167,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
              .select("component", "doc_id", "block", "shingles",
                      F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
     links = materialize(pairs.groupBy("component", "i", "j").applyInPandas(
-        block_links, "a long, b long"))
+        lambda rows: block_links(rows, percent), "a long, b long"))
     found = components(links.union(copies))
     return (sets.select("doc_id", "n_shingles")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from texts import SCHEMA, odd_documents
+from texts import SCHEMA, odd_documents, prose
 
 
 def test_stages_keep_clean_documents(spark, out_dir):
@@ -19,3 +19,13 @@ def test_stages_keep_clean_documents(spark, out_dir):
     assert all(texts[i] == t for i, t, *_ in odd_documents() if i >= 18)
     packed = corpus_pipeline.run(spark, out_dir)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(texts)
+
+
+def test_copies_from_80_percent_on_are_dropped(spark, out_dir):
+    words = prose(70, 400).split()
+    # Seven changed words touch 35 of 396 shingles: 361 of 431 are shared, 83.8 %.
+    near = [f"new{i}" if i % 50 == 25 and i < 350 else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words), "en"), (2, " ".join(near), "en"), (3, prose(71, 400), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, out_dir)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
