@@ -31,8 +31,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
                           else F.col("document")[c].alias(c) for c in docs.columns])
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and text.  Only ids that recur move texts."""
+    again = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if again.isEmpty():
+        return docs
+    once = materialize(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return without_ids(docs, again).unionByName(once)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, once."""
+    docs = without_repeated_rows(docs)
     groups = materialize(near_duplicate_groups(docs, NEAR_PERCENT))
     return without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
 

@@ -29,3 +29,11 @@ def test_copies_from_80_percent_on_are_dropped(spark, out_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, out_dir)
     assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
+def test_a_repeated_row_keeps_its_text_once(spark, out_dir):
+    rows = [(1, prose(72, 200), "en", 0), (1, prose(72, 200), "en", 0), (2, prose(73, 200), "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.materialize(stage(spark, docs, out_dir))
+    assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [r[:2] for r in rows[1:]]
