@@ -23,11 +23,13 @@ NEAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language (no letter in the text); give those without
-    a language label the language that was found."""
+    """Drop documents without a letter in the text; give those without a language label
+    the language that was found.  If no document has a label, none is found or given."""
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    found = identify_languages(rows, learn_profiles(docs)).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.select(*[F.coalesce("document.lang", "lang_pred").alias(c) if c == "lang"
+    found = identify_languages(rows, learn_profiles(docs)).filter(
+        (F.col("lang_pred") != UNDETERMINED) | F.col("document.text").rlike(r"\p{L}"))
+    known = F.nullif("lang_pred", F.lit(UNDETERMINED))
+    return found.select(*[F.coalesce("document.lang", known).alias(c) if c == "lang"
                           else F.col("document")[c].alias(c) for c in docs.columns])
 
 

@@ -37,3 +37,10 @@ def test_a_repeated_row_keeps_its_text_once(spark, out_dir):
     for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
         docs = corpus_pipeline.materialize(stage(spark, docs, out_dir))
     assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [r[:2] for r in rows[1:]]
+
+
+def test_documents_stay_when_none_has_a_language(spark, out_dir):
+    rows = [(1, prose(74, 50), None), (2, "12 + 3", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, out_dir).collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(1, None), (4, None)}
