@@ -34,10 +34,19 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: Where a word that may be private shows: a digit, @, = or _, or long capitals.
-_TELLING = re.compile(r"[0-9@=_]|(?<![A-Z])[A-Z]{16}")
+#: A name that a secret often follows.
+_NAME = re.compile(r"(?i:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credential|(?:api|access|private)[ _-]?key)")
+#: Where a word that may be private shows: a digit, @, = or _, long capitals, or such a name.
+_TELLING = re.compile(r"[0-9@=_]|(?<![A-Z])[A-Z]{16}|" + _NAME.pattern)
+#: What joins a name and its value when it stands as a word of its own.
+_JOINT = re.compile(r"[:=>]+")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_NEXT = re.compile(r"[\x20\x09-\x0D]+(?=[^\x20\x09-\x0D])")
 _CORE = re.compile(r"[A-Za-z0-9+/_-]{8,}")
+#: The name before a value in the same word, and marks around a value that aren't part of it.
+_ASSIGNED = re.compile(r"""[{\[(<,"'`]*[A-Za-z_][\w.-]*["'`]?(?::=|=>|[:=])(?=[^:=])""")
+_OPENING = re.compile(r"[{\[(<]*|([^\w\s])\1{2,}")
+_CLOSING = re.compile(r"""(?:([^\w\s])\1{2,}|[]})>.,;:"'`])+$""")
 BLANKS = " \t\n\v\f\r"
 
 
@@ -88,6 +97,31 @@ def shape(word: str) -> str:
     return flat if len(flat) <= 8 else "mixed" if "9" in flat else "long"
 
 
+def secret_range(word: str) -> tuple[int, int]:
+    """Where the secret stands in a word: all of the value after a name, or the word
+    without the quotes and punctuation around it.  A name alone has none."""
+    assigned = _ASSIGNED.match(word)
+    start = assigned.end() if assigned else 0
+    start = _OPENING.match(word, start).end()
+    if word[start:start + 1] in ("'", '"', "`"):
+        end = word.find(word[start], start + 1)
+        if end > 0:
+            return start + 1, end
+        start += 1
+    closing = _CLOSING.search(word, start)
+    end = closing.start() if closing else len(word)
+    if not assigned and (word[end:end + 1] == ":" or word[-1] == "=") and _NAME.search(word):
+        return start, start
+    return (start, end) if any(c.isalnum() for c in word[start:end]) else (start, start)
+
+
+def word_before(words: list[str], at: int) -> str:
+    """The word before a place; with a lone = or :, also the name before that."""
+    if at > 1 and _JOINT.fullmatch(words[at - 1]):
+        return words[at - 2] + words[at - 1]
+    return words[at - 1] if at else ""
+
+
 @functools.lru_cache(maxsize=1 << 16)
 def word_features(before: str, word: str, after: str) -> tuple[str, ...]:
     """What the random field sees of a word: its shape, make-up and neighbours."""
@@ -100,6 +134,7 @@ def word_features(before: str, word: str, after: str) -> tuple[str, ...]:
             f"marks {'@' in word} {'=' in word} {word[:1] == '+'} {word.count('.') == 3}",
             "start " + word[:4] if word[:4].isupper() else "start",
             "before " + before.lower().strip(":=\"'")[-10:], "shape before " + shape(before),
+            f"named {before[-1:] in (':', '=', '>') and _NAME.search(before) is not None} {word[-1:] in ':='}",
             "shape after " + shape(after))
 
 
@@ -114,7 +149,7 @@ class WordTagger:
         """The score of each tag for each word, without its neighbours' tags."""
         out = np.zeros((len(words), len(TAGS)))
         for i, word in enumerate(words):
-            seen = word_features(words[i - 1] if i else "", word,
+            seen = word_features(word_before(words, i), word,
                                  words[i + 1] if i + 1 < len(words) else "")
             out[i] = self.weights[[self.features[f] for f in seen if f in self.features]].sum(0)
         return out
@@ -139,14 +174,14 @@ def train_tagger(lines: list[str], rounds: int = 250) -> WordTagger:
     data = [(w, t) for w, t in labelled_words(lines) if w]
     names = {f: i for i, f in enumerate(dict.fromkeys(
         f for words, _ in data for i in range(len(words))
-        for f in word_features(words[i - 1] if i else "", words[i],
+        for f in word_features(word_before(words, i), words[i],
                                words[i + 1] if i + 1 < len(words) else "")))}
     longest, count = max(len(w) for w, _ in data), len(TAGS)
     seen = np.zeros((len(data), longest, len(names)), np.float32)
     truth = np.zeros((len(data), longest, count))
     for s, (words, tags) in enumerate(data):
         for i in range(len(words)):
-            for f in word_features(words[i - 1] if i else "", words[i],
+            for f in word_features(word_before(words, i), words[i],
                                    words[i + 1] if i + 1 < len(words) else ""):
                 seen[s, i, names[f]] = 1
             truth[s, i, tags[i]] = 1
@@ -195,8 +230,8 @@ def viterbi(evidence: np.ndarray, moves: np.ndarray) -> np.ndarray:
 
 def chains(text: str) -> Iterator[list[re.Match]]:
     """Runs of neighbouring words that may be private, with one plain word on
-    either side.  All other words are plain: they always have the tag ``other``,
-    so they separate the chains."""
+    either side.  The word after a name such as ``password`` is one of them.  All other
+    words are plain: they always have the tag ``other``, so they separate the chains."""
     run: list[re.Match] = []
     found = _TELLING.search(text)
     while found:
@@ -208,6 +243,11 @@ def chains(text: str) -> Iterator[list[re.Match]]:
             yield run
             run = []
         run.append(word)
+        named = _NAME.search(text, word.start(), word.end())
+        while named and (following := _NEXT.match(text, word.end())):
+            word = _WORD.match(text, following.end())
+            run.append(word)
+            named = _JOINT.fullmatch(word.group()) or _NAME.search(word.group())
         found = _TELLING.search(text, word.end())
     if run:
         yield run
@@ -236,15 +276,14 @@ def tagged_spans(texts: list[str], tagger: WordTagger) -> list[list[Span]]:
         for (row, run, _), tags in zip(same, viterbi(np.stack([e for *_, e in same]), tagger.moves)):
             i = 0
             while i < len(run):
-                j = i
-                while j + 1 < len(run) and tags[j + 1] == tags[i]:
+                j, secret = i, TAGS[tags[i]] == "secret"
+                # Neighbouring secrets are apart; a number can go on over several words.
+                while not secret and j + 1 < len(run) and tags[j + 1] == tags[i]:
                     j += 1
                 if tags[i]:
                     start, end = run[i].start(), run[j].end()
-                    if TAGS[tags[i]] == "secret":
-                        core = max(_CORE.finditer(texts[row], start, end),
-                                   key=lambda m: m.end() - m.start(), default=None)
-                        start, end = core.span() if core else (start, start)
+                    if secret:
+                        start, end = (start + x for x in secret_range(run[i].group()))
                     if end > start:
                         spans[row].append((TAGS[tags[i]], start, end))
                 i = j + 1
