@@ -25,8 +25,10 @@ LEAST_WORDS = 20
 BULK = 0.75
 #: Concentration steps: estimate from the bulk, then choose the nearest texts anew.
 STEPS = 3
-#: Smaller groups of language and source are pooled by language.
+#: Smaller groups are measured by a larger one that holds them.
 LEAST_GROUP = 200
+#: In place of a language or source: all of them.  Names of real ones begin with =.
+ALL = "*"
 #: Median of a chi-squared variable with as many degrees of freedom as STATISTICS.
 CHI_MEDIAN = 4.35
 #: Squared distance from which a text is an outlier.
@@ -130,43 +132,58 @@ def _measured(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*kept, square.alias("distance"))
 
 
+def estimate_groups(known: DataFrame) -> DataFrame:
+    """For each ``_lang`` and ``_source`` of ``known``: ``_judge``, the estimate that its
+    texts are measured by, and ``_teaches``, the estimates that they contribute to.
+    Small groups are judged by their whole language, small languages by the corpus."""
+    counts = materialize(known.groupBy("_lang", "_source").agg(F.count("*").alias("_n")))
+    langs = materialize(counts.groupBy("_lang").agg(F.sum("_n").alias("_all"), F.min("_n").alias("_least")))
+    key = lambda *names: F.struct(*[n.alias(c) for n, c in zip(names, ("_lang", "_source"))])
+    own, everything = key(F.col("_lang"), F.col("_source")), key(F.lit(ALL), F.lit(ALL))
+    language = key(F.col("_lang"), F.lit(ALL))
+    large, common = F.col("_n") >= LEAST_GROUP, F.col("_all") >= LEAST_GROUP
+    teaches = [F.when(large, own), F.when(common & (F.col("_least") < LEAST_GROUP), language)]
+    if not langs.filter(~common).isEmpty():
+        teaches.append(everything)
+    return materialize(counts.join(langs, "_lang").select(
+        "_lang", "_source", F.when(large, own).when(common, language).otherwise(everything).alias("_judge"),
+        F.filter(F.array(*teaches), lambda k: k.isNotNull()).alias("_teaches")))
+
+
 def robust_distances(rows: DataFrame, lang: str, source: str) -> DataFrame:
     """``rows`` (with the columns of ``text_statistics``) with ``distance``: how far a
-    text lies from the bulk of its language and source, null where too few texts
-    are known.  A null language or source is a value of its own."""
+    text lies from the bulk of its language and source, or of the next larger group if
+    these have few texts.  A null language or source is a value of its own."""
     size = range(len(STATISTICS))
-    group = rows.groupBy(F.col(lang).alias("_l"), F.col(source).alias("_s")).agg(
-        F.count("*").alias("_n"))
+    keys, vector = ["_lang", "_source"], [f"v{i}" for i in size]
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
-    group = group.select(name("_l").alias("_lang"), name("_s").alias("_source"),
-                         (F.col("_n") < LEAST_GROUP).alias("_small"))
-    known = (rows.withColumns({"_lang": name(lang), "_source": name(source)})
-             .join(group, ["_lang", "_source"])
-             .withColumn("_source", F.when(F.col("_small"), "pooled").otherwise(F.col("_source"))))
-    keys = ["_lang", "_source"]
-    out = known.drop("_small").withColumns({f"v{i}": v for i, v in enumerate(_vector())})
+    known = rows.withColumns({"_lang": name(lang), "_source": name(source)})
+    known = (known.join(estimate_groups(known), keys).drop(*keys)
+             .withColumns(dict(zip(vector, _vector()))))
+    out = known.select(F.explode("_teaches").alias("_key"), *vector).select("_key.*", *vector)
     quarters = out.groupBy(keys).agg(*[F.percentile_approx(f"v{i}", [0.25, 0.5, 0.75], 1000)
                                        .alias(f"p{i}") for i in size])
-    first = quarters.select(
+    estimate = materialize(quarters.select(
         *keys, *[F.col(f"p{i}")[1].alias(f"m{i}") for i in size],
         *[(F.sqrt(F.pow((F.col(f"p{i}")[2] - F.col(f"p{i}")[0]) / 1.35, 2) + LEAST_VARIANCE[i])
-           if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in size for j in range(i + 1)])
-    out = _measured(out, first, keys)
+           if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in size for j in range(i + 1)]))
+    # A few numbers for each group, saved so that later steps don't repeat earlier ones.
     for _ in range(STEPS):
-        edge = out.groupBy(keys).agg(F.percentile_approx("distance", BULK, 1000).alias("edge"))
+        out = _measured(out, estimate, keys)
+        edge = materialize(out.groupBy(keys).agg(F.percentile_approx("distance", BULK, 1000).alias("edge")))
         moments = (out.join(edge, keys).filter(F.col("distance") <= F.col("edge")).groupBy(keys)
                    .agg(F.count("*").alias("n"), *[F.sum(f"v{i}").alias(f"s{i}") for i in size],
                         *[F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"q{i}{j}")
                           for i in size for j in range(i + 1)]))
-        # A few numbers for each group, saved so that later steps don't repeat earlier ones.
-        out = _measured(out, materialize(_spread(moments, keys)), keys)
+        estimate = materialize(_spread(moments, keys))
     # The bulk is tighter than the whole; the median distance says by how much.
-    middle = out.groupBy(keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("_middle"),
-                                   F.count("*").alias("_texts"))
-    return (out.join(middle, keys)
-            .withColumn("distance", F.when(F.col("_texts") >= LEAST_GROUP // 4, F.col("distance")
-                                           * F.least(F.lit(1.0), CHI_MEDIAN / F.col("_middle"))))
-            .drop(*keys, "_middle", "_texts", *[f"v{i}" for i in size]))
+    middle = materialize(_measured(out, estimate, keys).groupBy(keys).agg(
+        F.percentile_approx("distance", 0.5, 1000).alias("_middle")))
+    judged = known.select(*rows.columns, *vector, "_judge.*")
+    return (_measured(judged, estimate, keys).join(middle, keys)
+            .withColumn("distance", F.col("distance") * CHI_MEDIAN
+                        / F.greatest(F.lit(CHI_MEDIAN), F.col("_middle")))
+            .drop(*keys, "_middle", *vector))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -179,7 +196,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang",
               | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     return (robust_distances(rows, lang, source)
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.coalesce(F.col("distance"), F.lit(0.0)) < FARTHEST)))
+            .withColumn("kept", ~failed & (F.col("distance") < FARTHEST)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
