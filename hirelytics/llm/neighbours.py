@@ -189,7 +189,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5) ->
                 ids = [np.asarray(x) for x in row.ids]
                 for low in range(0, len(queries), BATCH):
                     near, _ = graph.search(queries[low:low + BATCH].astype(np.float32))
-                    near = near[:, :2 * count + 2]
                     yield best_rows(query_ids[low:low + BATCH], queries[low:low + BATCH], near,
                                     units, ids, count)
 
@@ -213,6 +212,9 @@ def best_rows(query_ids: np.ndarray, queries: np.ndarray, near: np.ndarray, unit
     for query, unit, view in zip(query_ids, queries, near):
         view = view[view >= 0]
         score = np.clip(units[view] @ unit, -1, 1)
+        # One more than asked for, as the query can be among them; ties stay.
+        best = score >= np.sort(score)[-min(count + 1, len(score))]
+        view, score = view[best], score[best]
         found = [(-s, i) for v, s in zip(view, score) for i in ids[v] if i != query]
         out += [(query, i, -s) for s, i in sorted(found)[:count]]
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])

@@ -176,6 +176,13 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_that_differ_in_double_precision_only(spark):
+    rows = [(i, [1.0, 1e-6 * (i * 7 % 23)]) for i in range(23)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] * 7 % 23 for r in got] == [1, 2, 3, 4, 5]
+
+
 def cheapest(roles: list[int]) -> float:
     """The least repair cost, by trying every sequence of moves."""
     def after(state: int, rest: list[int]) -> float:
