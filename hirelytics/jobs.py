@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from hirelytics.operators import checks as K
 from hirelytics.operators import cleaning as C
+from hirelytics.plans import history as H
 from hirelytics.plans import loads as L
 from hirelytics.plans import replay_log as RL
 from hirelytics.plans import reports as R
@@ -672,3 +673,17 @@ def generated_id_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every submission and list the key given to each accepted row
     that was submitted without one."""
     return RL.generated_id_assignments(_replay(spark, folder))
+
+
+def hire_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Replay every submission; write and return every version of every hire, with the
+    submission that set it and the positions between which it held."""
+    history = H.hire_history(read_hires(spark, folder), _replay(spark, folder).hire_replay.writes)
+    return _write_table(history, out or scratch_path(spark, "hire_history"))
+
+
+def explain_report_changes(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Replay every submission and list how each one moved the hires-by-quarter counts of
+    ``year``: hires that entered and left each department, job and quarter."""
+    writes = _replay(spark, folder).hire_replay.writes
+    return H.report_changes(read_hires(spark, folder), writes, year)

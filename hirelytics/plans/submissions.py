@@ -114,7 +114,7 @@ def json_batches(batches: DataFrame, max_rows: int | None = MAX_BATCH_ROWS) -> S
 
 
 _FILE_RULES = {"invalid_utf8": "unreadable", "long_row": "unreadable",
-               "no_data_rows": "batch_size", "unknown_table": "unknown_table",
+               "no_data_rows": "missing_columns", "unknown_table": "unknown_table",
                "missing_columns": "missing_columns", "too_many_rows": "batch_size"}
 
 
