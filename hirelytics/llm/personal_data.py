@@ -46,7 +46,11 @@ _CORE = re.compile(r"[A-Za-z0-9+/_-]{8,}")
 #: The name before a value in the same word, and marks around a value that aren't part of it.
 _ASSIGNED = re.compile(r"""[{\[(<,"'`]*[A-Za-z_][\w.-]*["'`]?(?::=|=>|[:=])(?=[^:=])""")
 _OPENING = re.compile(r"[{\[(<]*|([^\w\s])\1{2,}")
-_CLOSING = re.compile(r"""(?:([^\w\s])\1{2,}|[]})>.,;:"'`])+$""")
+_CLOSING = frozenset("]})>.,;:\"'`")
+#: An entry of a table of contents: a word, leaders and a page number.
+_LEADERS = re.compile(r"\w*+([^\w\s])\1{3,}+[0-9]*+")
+#: The longest words whose features are remembered.
+REMEMBERED_CHARS = 64
 BLANKS = " \t\n\v\f\r"
 
 
@@ -97,9 +101,28 @@ def shape(word: str) -> str:
     return flat if len(flat) <= 8 else "mixed" if "9" in flat else "long"
 
 
+def closing_start(word: str, start: int) -> int:
+    """Where the closing punctuation of a word begins: brackets, quotes and stops, and
+    any other mark that stands three times or more."""
+    end = len(word)
+    while end > start:
+        mark = word[end - 1]
+        run = end
+        while run > start and word[run - 1] == mark:
+            run -= 1
+        if mark not in _CLOSING and (
+                end - run < 3 or mark == "_" or mark.isalnum() or mark.isspace()):
+            break
+        end = run
+    return end
+
+
 def secret_range(word: str) -> tuple[int, int]:
     """Where the secret stands in a word: all of the value after a name, or the word
-    without the quotes and punctuation around it.  A name alone has none."""
+    without the quotes and punctuation around it.  A name alone has none, nor has an entry
+    of a table of contents."""
+    if _LEADERS.fullmatch(word):
+        return 0, 0
     assigned = _ASSIGNED.match(word)
     start = assigned.end() if assigned else 0
     start = _OPENING.match(word, start).end()
@@ -108,8 +131,7 @@ def secret_range(word: str) -> tuple[int, int]:
         if end > 0:
             return start + 1, end
         start += 1
-    closing = _CLOSING.search(word, start)
-    end = closing.start() if closing else len(word)
+    end = closing_start(word, start)
     if not assigned and (word[end:end + 1] == ":" or word[-1] == "=") and _NAME.search(word):
         return start, start
     return (start, end) if any(c.isalnum() for c in word[start:end]) else (start, start)
@@ -122,9 +144,14 @@ def word_before(words: list[str], at: int) -> str:
     return words[at - 1] if at else ""
 
 
-@functools.lru_cache(maxsize=1 << 16)
 def word_features(before: str, word: str, after: str) -> tuple[str, ...]:
-    """What the random field sees of a word: its shape, make-up and neighbours."""
+    """What the random field sees of a word: its shape, make-up and neighbours.  Those of
+    short words are remembered."""
+    short = max(len(before), len(word), len(after)) <= REMEMBERED_CHARS
+    return (_remembered if short else _features)(before, word, after)
+
+
+def _features(before: str, word: str, after: str) -> tuple[str, ...]:
     digits = len(_DIGIT.findall(word))
     core = max(_CORE.findall(word), key=len, default="")
     hexed = re.fullmatch(r"[0-9a-f]+", core) is not None
@@ -138,6 +165,9 @@ def word_features(before: str, word: str, after: str) -> tuple[str, ...]:
             "shape after " + shape(after))
 
 
+_remembered = functools.lru_cache(maxsize=1 << 16)(_features)
+
+
 @dataclass(frozen=True)
 class WordTagger:
     """Weights of a linear-chain conditional random field over ``TAGS``."""
@@ -284,7 +314,8 @@ def tagged_spans(texts: list[str], tagger: WordTagger) -> list[list[Span]]:
                     start, end = run[i].start(), run[j].end()
                     if secret:
                         start, end = (start + x for x in secret_range(run[i].group()))
-                    if end > start:
+                    address = TAGS[tags[i]] != "email" or "@" in text[start:end]
+                    if end > start and address:
                         spans[row].append((TAGS[tags[i]], start, end))
                 i = j + 1
     return spans
