@@ -150,6 +150,11 @@ def utc_wall_clock(ts: Column) -> Column:
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def iso_utc_text(ts: Column) -> Column:
+    """An instant as ISO-8601 UTC text with six fraction digits."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def utc_year(ts: Column) -> Column:
     return F.year(utc_wall_clock(ts))
 

@@ -8,6 +8,7 @@ wire tables to operators.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,13 @@ from pyspark.sql import types as T
 
 from hirelytics.operators import checks as K
 from hirelytics.operators import cleaning as C
+from hirelytics.plans import database_load as DL
 from hirelytics.plans import history as H
 from hirelytics.plans import loads as L
+from hirelytics.plans import migration as MG
 from hirelytics.plans import replay_log as RL
 from hirelytics.plans import reports as R
+from hirelytics.plans import resubmission as RB
 from hirelytics.plans import resumable as RS
 from hirelytics.plans import submissions as SB
 from hirelytics.session import materialize, scratch_path
@@ -35,9 +39,11 @@ from hirelytics.sources.tables import (
     read_stored,
     read_table,
 )
-from hirelytics.functions.timestamps import utc_wall_clock
+from hirelytics.functions.timestamps import iso_utc_text
 from hirelytics.specs import DEFAULT_YEAR, DEPARTMENTS, HIRE_FIELDS, HIRES, JOBS, MAX_BATCH_ROWS
 
+_log = logging.getLogger(__name__)
+
 # -- reports over the stored tables ------------------------------------------------
 
 
@@ -235,6 +241,8 @@ def load_batch(spark: SparkSession, folder: str, upload_id: int | None = None,
     feed = _hire_feed(spark, folder)
     if upload_id is None:
         first = feed.agg(F.min(F.struct("received_at", "upload_id")).alias("f")).first()
+        if first["f"] is None:
+            return read_hires(spark, folder)
         upload_id = first["f"]["upload_id"]
     load = _feed_load(spark, folder, feed.where(F.col("upload_id") == upload_id))
     out = out or scratch_path(spark, "hired_employees")
@@ -258,6 +266,17 @@ def quarantine_rejected_uploads(spark: SparkSession, folder: str,
     return _write_table(L.quarantine(load), f"{base}/quarantine")
 
 
+def prepare_resubmission(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the hire feed, then sort the rows of rejected uploads: those to send again are
+    written as CSV files that will load, those to repair to a table with their faults.
+    Return each row's status and faults."""
+    load = _feed_load(spark, folder)
+    judged = materialize(RB.sort_rejected_rows(load, read_departments(spark, folder),
+                                               read_jobs(spark, folder)))
+    RB.write_resubmission(load, judged, (out or scratch_path(spark, "resubmission")).rstrip("/"))
+    return judged.select(F.col("submission_id").alias("upload_id"), "row_no", "status", "faults")
+
+
 def upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     return L.upsert_change_counts(_feed_load(spark, folder), read_hires(spark, folder))
 
@@ -447,6 +466,13 @@ def resume_load_after_stop(spark: SparkSession, folder: str, state: str | None =
     return RL.table_rows(*tables)
 
 
+def migrate_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Move the stored tables into new, empty ones through CSV files that the loader accepts,
+    check that every row arrived, and return the new tables."""
+    return RL.table_rows(*MG.move_tables(*read_stored(spark, folder),
+                                         (out or scratch_path(spark, "migration")).rstrip("/")))
+
+
 # -- report files -------------------------------------------------------------------------
 
 _QUARTER_SCHEMA = T.StructType([
@@ -530,23 +556,47 @@ def _database(spark: SparkSession, url: str | None) -> str:
     return url or SQ.embedded_url(f"hirelytics_{uuid.uuid4().hex[:8]}")
 
 
+def _faulty_tables(stored: tuple[DataFrame, DataFrame, DataFrame]) -> set[str]:
+    """The names of the stored tables that break a constraint."""
+    names = K.check_stored_tables(*stored).select("table_name").distinct()
+    return {r["table_name"] for r in names.collect()}  # at most three
+
+
 def publish_tables_sql(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Publish the stored tables that pass their checks to a SQL database
-    (keys, unique names and references declared) and return the rows read
-    back, instants as ISO-8601 UTC text."""
+    """Publish the stored tables that pass their checks to a SQL database (keys, unique
+    names and references declared) and return the rows read back, instants as ISO-8601 UTC
+    text.  A table that breaks a constraint is held back and named in the log; so are the
+    hires unless both dimensions are published."""
     url = _database(spark, url)
-    hires, departments, jobs_df = read_stored(spark, folder)
-    failing = {r["table_name"] for r in
-               K.check_stored_tables(hires, departments, jobs_df).select("table_name")
-               .distinct().collect()}
-    if failing:
-        raise ValueError(f"not published: tables failing their checks: {sorted(failing)}")
-    SQ.publish_tables(hires, departments, jobs_df, url)
-    h, d, j = SQ.read_tables(spark, url, partitions=spark.sparkContext.defaultParallelism)
-    rows = RL.table_rows(h, d, j)
+    stored = read_stored(spark, folder)
+    held = _faulty_tables(stored)
+    if held:
+        held.add(HIRES)
+        _log.warning("tables not published, as they or those they refer to fail their checks: %s",
+                     ", ".join(sorted(held)))
+    SQ.publish_tables(*stored, url, only=tuple({DEPARTMENTS, JOBS, HIRES} - held))
+    rows = RL.table_rows(*SQ.read_tables(spark, url, partitions=spark.sparkContext.defaultParallelism))
     return rows.withColumn("hire_datetime", iso_utc_text(F.col("hire_datetime")))
 
 
+def load_submissions_sql(spark: SparkSession, folder: str, url: str | None = None,
+                         step_size: int = 1000, max_steps: int | None = None) -> DataFrame:
+    """Load every submission into the hiring tables of a SQL database, in place, and return
+    the tables read back.  A database without a load starts with the stored tables of the
+    folder.  Progress is kept there with every ``step_size`` submissions, so a load that was
+    stopped goes on when it is called again; ``max_steps`` stops it early.  If the stored
+    tables break a constraint, nothing is loaded."""
+    url = _database(spark, url)
+    stored = read_stored(spark, folder)
+    if faulty := _faulty_tables(stored):
+        _log.warning("nothing loaded, as tables fail their checks: %s", ", ".join(sorted(faulty)))
+        return RL.table_rows(*[t.limit(0) for t in stored])
+    sub = all_submissions(spark, folder)
+    DL.prepare_database(stored, sub.dim_rows.select("name"), url)
+    DL.load_submissions(sub, url, step_size=step_size, max_steps=max_steps)
+    return RL.table_rows(*SQ.read_tables(spark, url, partitions=spark.sparkContext.defaultParallelism))
+
+
 def read_tables_sql(spark: SparkSession, folder: str, url: str | None = None,
                     year: int = DEFAULT_YEAR) -> DataFrame:
     """Publish the stored tables, read them back from the database in
@@ -563,12 +613,14 @@ def publish_reports_sql(spark: SparkSession, folder: str, url: str | None = None
     contents, and return the rows read back."""
     url = _database(spark, url)
     quarter_table, above_table = f"hires_by_quarter_{year}", f"departments_above_mean_{year}"
-    SQ.replace_table(hires_by_quarter(spark, folder, year), url, quarter_table,
-                     f"CREATE TABLE {quarter_table} (department VARCHAR(32672), "
-                     "job VARCHAR(32672), q1 BIGINT, q2 BIGINT, q3 BIGINT, q4 BIGINT)")
-    SQ.replace_table(departments_above_mean(spark, folder, year), url, above_table,
-                     f"CREATE TABLE {above_table} (id BIGINT, department VARCHAR(32672), "
-                     "hired BIGINT)")
+    quarters, above = hires_by_quarter(spark, folder, year), departments_above_mean(spark, folder, year)
+    label = SQ.text_type(url, SQ.longest_text(read_departments(spark, folder).select("department"),
+                                              read_jobs(spark, folder).select("job")))
+    SQ.replace_table(quarters, url, quarter_table,
+                     f"CREATE TABLE {quarter_table} (department {label}, job {label}, "
+                     "q1 BIGINT, q2 BIGINT, q3 BIGINT, q4 BIGINT)")
+    SQ.replace_table(above, url, above_table,
+                     f"CREATE TABLE {above_table} (id BIGINT, department {label}, hired BIGINT)")
     none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     q = SQ.read_table(spark, url, quarter_table).select(
         F.lit(quarter_table).alias("report"), "department", "job",
@@ -581,11 +633,6 @@ def publish_reports_sql(spark: SparkSession, folder: str, url: str | None = None
     return q.unionByName(a)
 
 
-def iso_utc_text(ts):
-    """An instant as ISO-8601 UTC text with six fraction digits."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
 # -- streaming loads --------------------------------------------------------------------------
 
 def _stream_load(spark: SparkSession, folder: str, source, state: str | None = None,

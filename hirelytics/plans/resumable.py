@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelytics.operators import replay as RP
 from hirelytics.plans import replay_log as RL
-from hirelytics.plans.submissions import Submissions
+from hirelytics.plans.submissions import Submissions, without_submissions
 from hirelytics.specs import DEPARTMENTS, HIRES, JOBS
 
 APPLIED = "applied"
@@ -53,13 +53,6 @@ def committed_generations(spark: SparkSession, state: str) -> list[tuple[int, st
     return sorted(out)
 
 
-def _without_applied(sub: Submissions, applied: DataFrame) -> Submissions:
-    keys = ["source", "submission_id"]
-    return Submissions(sub.subs.join(applied, keys, "left_anti"),
-                       sub.hire_rows.join(applied, keys, "left_anti"),
-                       sub.dim_rows.join(applied, keys, "left_anti"))
-
-
 def _first_chunk(sub: Submissions, size: int) -> Submissions:
     ordered = RP.number_submissions(sub.subs).where(F.col("position") <= size)
     keys = ordered.select("source", "submission_id")
@@ -89,7 +82,7 @@ def resume_load(sub: Submissions, hires: DataFrame, departments: DataFrame, jobs
             number = 0
             applied = spark.range(0).select(F.lit(None).cast("string").alias("source"),
                                              F.lit(None).cast("bigint").alias("submission_id"))
-        remaining = _without_applied(sub, applied)
+        remaining = without_submissions(sub, applied)
         if remaining.subs.limit(1).count() == 0:
             break
         step = _first_chunk(remaining, chunk_size) if chunk_size else remaining

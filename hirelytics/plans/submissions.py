@@ -44,6 +44,14 @@ class Submissions:
                            self.dim_rows.unionByName(other.dim_rows))
 
 
+def without_submissions(sub: Submissions, applied: DataFrame) -> Submissions:
+    """All but the submissions whose (source, submission_id) are in ``applied``."""
+    keys = ["source", "submission_id"]
+    return Submissions(sub.subs.join(applied, keys, "left_anti"),
+                       sub.hire_rows.join(applied, keys, "left_anti"),
+                       sub.dim_rows.join(applied, keys, "left_anti"))
+
+
 def _size_error(rows: Column, max_rows: int | None) -> Column:
     bad = rows < 1
     if max_rows is not None:

@@ -10,7 +10,9 @@ byte-order mark is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelytics.functions.text import clean_text
@@ -127,3 +129,12 @@ def rows_of(parsed: DataFrame, checks: DataFrame) -> DataFrame:
     good = parsed.join(passed, "file_id", "left_semi")
     return _data_rows(good).select("file_id", "uploaded_at", F.lower(F.col("target")).alias("target"),
                                    "row_no", row_map().alias("fields"))
+
+
+def read_uploads(spark: SparkSession, folder: str, target: str, uploaded_at: datetime) -> DataFrame:
+    """All CSV files under ``folder`` in the shape of ``upload_files``, as sent to one table
+    at one time.  A file's id follows from its place in the scan."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.csv").load(folder))
+    return files.select(F.monotonically_increasing_id().alias("file_id"), F.lit(target).alias("target"),
+                        F.col("path").alias("file_name"), F.lit(uploaded_at).alias("uploaded_at"), "content")
