@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hirelytics.operators import checks as K
 from hirelytics.operators import cleaning as C
+from hirelytics.plans import changelog as CL
 from hirelytics.plans import database_load as DL
 from hirelytics.plans import history as H
 from hirelytics.plans import loads as L
@@ -26,7 +27,7 @@ from hirelytics.plans import reports as R
 from hirelytics.plans import resubmission as RB
 from hirelytics.plans import resumable as RS
 from hirelytics.plans import submissions as SB
-from hirelytics.session import materialize, scratch_path
+from hirelytics.session import materialize, scratch_path, stopped_after
 from hirelytics.sinks import files as FS
 from hirelytics.sources import csv_files as CF
 from hirelytics.sources import json_batches as JB
@@ -455,17 +456,29 @@ def hires_by_quarter_after_load(spark: SparkSession, folder: str,
     return R.hires_by_quarter(h, d, j, year)
 
 
-def resume_load_after_stop(spark: SparkSession, folder: str, state: str | None = None,
-                           chunk_size: int | None = 25,
-                           max_chunks: int | None = None) -> DataFrame:
+def resume_load(spark: SparkSession, folder: str, state: str, chunk_size: int | None = 25,
+                max_chunks: int | None = None) -> DataFrame:
     """Load every submission resumably: progress is committed every
     ``chunk_size`` submissions under ``state``, and a run started again
     on the same state continues where the last committed step ended."""
     tables = RS.resume_load(all_submissions(spark, folder), *read_stored(spark, folder),
-                            state or scratch_path(spark, "resumable"), chunk_size, max_chunks)
+                            state, chunk_size, max_chunks)
     return RL.table_rows(*tables)
 
 
+def resume_load_after_stop(spark: SparkSession, folder: str, state: str | None = None,
+                           chunk_size: int | None = 25, stop_after: float = 15) -> DataFrame:
+    """Rehearse a failure: stop the resumable load after so many seconds, wherever it is then,
+    start it again on the same state, and return the final tables."""
+    state, group = state or scratch_path(spark, "resumable"), f"load-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "load to be stopped")
+    try:
+        stopped_after(spark, stop_after, group, lambda: resume_load(spark, folder, state, chunk_size))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return resume_load(spark, folder, state, chunk_size)
+
+
 def migrate_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Move the stored tables into new, empty ones through CSV files that the loader accepts,
     check that every row arrived, and return the new tables."""
@@ -635,74 +648,84 @@ def publish_reports_sql(spark: SparkSession, folder: str, url: str | None = None
 
 # -- streaming loads --------------------------------------------------------------------------
 
+_OUTCOMES = ("source string, submission_id bigint, accepted boolean, inserted bigint, "
+             "error_rule string, error_row int, error_field string")
+_QUARANTINE = ("source string, submission_id bigint, row_no int, "
+               + ", ".join(f"{f} string" for f in HIRE_FIELDS) + ", reason string")
+
+
 def _stream_load(spark: SparkSession, folder: str, source, state: str | None = None,
-                 max_files: int | None = None, year: int = DEFAULT_YEAR) -> ST.StreamLoader:
+                 max_files: int | None = None, year: int = DEFAULT_YEAR,
+                 stop_after: float | None = None) -> ST.StreamLoader:
     """Stream ``source`` from the folder into a fresh or given state folder
-    until the available input is processed; return the loader."""
+    until the available input is processed, or for ``stop_after`` seconds; return the loader."""
     state = state or scratch_path(spark, f"stream_{source.table}")
     loader = ST.StreamLoader(source, f"{state}/state", *read_stored(spark, folder), year=year)
-    stream = ST.table_stream(spark, folder, source.table, max_files)
-    ST.run_stream(stream, loader, f"{state}/checkpoint").awaitTermination()
+    query = ST.run_stream(ST.table_stream(spark, folder, source.table, max_files), loader,
+                          f"{state}/checkpoint")
+    if stop_after is None:
+        query.awaitTermination()
+    else:
+        stopped_after(spark, stop_after, loader.group, query.awaitTermination)
     return loader
 
 
-def _latest(spark: SparkSession, loader: ST.StreamLoader, name: str) -> DataFrame:
-    path = loader.latest(spark)
-    if path is None:
-        raise RuntimeError("the stream produced no generation")
-    return spark.read.parquet(f"{path}/{name}")
-
-
 def stream_hire_feed_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Load hire uploads as they land; return the current hired_employees."""
-    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
-    return _latest(spark, loader, f"{HIRES}.parquet")
+    return _stream_load(spark, folder, ST.HIRE_FEED, state).tables(spark)[0]
 
 
 def stream_upload_outcomes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Each hire upload's outcome as decided by the streaming load."""
     loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
-    return _latest(spark, loader, ST.OUTCOMES).select(
+    return loader.records(spark, CL.OUTCOMES, _OUTCOMES).select(
         F.col("submission_id").alias("upload_id"), "accepted", "inserted", "error_rule",
         "error_row", "error_field")
 
 
 def stream_quarter_counts(spark: SparkSession, folder: str, state: str | None = None,
                           year: int = DEFAULT_YEAR) -> DataFrame:
-    """The hires-by-quarter report kept current by the streaming load."""
-    loader = _stream_load(spark, folder, ST.HIRE_FEED, state, year=year)
-    return _latest(spark, loader, ST.REPORT)
+    """The hires-by-quarter report kept current by the streaming load.  Its state also holds
+    the counts right after each upload."""
+    return _stream_load(spark, folder, ST.HIRE_FEED, state, year=year).report(spark)
 
 
 def stream_quarantine(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Rows of uploads rejected by the streaming load, with the reason."""
     loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
-    return _latest(spark, loader, ST.QUARANTINE).select(
+    return loader.records(spark, ST.QUARANTINE, _QUARANTINE).select(
         F.col("submission_id").alias("upload_id"), "row_no", *HIRE_FIELDS, "reason")
 
 
-def stream_restart_from_checkpoint(spark: SparkSession, folder: str,
-                                   state: str | None = None) -> DataFrame:
-    """Run the streaming hire load, then start it again on the same
-    checkpoint and state; the restart resumes from saved progress."""
+def stream_restart_from_checkpoint(spark: SparkSession, folder: str, state: str | None = None,
+                                   stop_after: float = 8) -> DataFrame:
+    """Rehearse a failure: stop the streaming hire load after so many seconds, wherever it is
+    then, start it again on the same checkpoint and state, and return the final hires."""
     state = state or scratch_path(spark, "stream_restart")
-    _stream_load(spark, folder, ST.HIRE_FEED, state)
-    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
-    return _latest(spark, loader, f"{HIRES}.parquet")
+    _stream_load(spark, folder, ST.HIRE_FEED, state, stop_after=stop_after)
+    return _stream_load(spark, folder, ST.HIRE_FEED, state).tables(spark)[0]
 
 
 def stream_json_batches_load(spark: SparkSession, folder: str,
                              state: str | None = None) -> DataFrame:
     """Load JSON batches as they arrive; return the current hired_employees."""
-    loader = _stream_load(spark, folder, ST.HIRE_BATCHES, state)
-    return _latest(spark, loader, f"{HIRES}.parquet")
+    return _stream_load(spark, folder, ST.HIRE_BATCHES, state).tables(spark)[0]
 
 
 def stream_csv_files_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Load CSV files as they are uploaded; return the three current tables."""
-    loader = _stream_load(spark, folder, ST.UPLOAD_FILES, state)
-    path = loader.latest(spark)
-    return RL.table_rows(*loader.tables(spark, path))
+    return RL.table_rows(*_stream_load(spark, folder, ST.UPLOAD_FILES, state).tables(spark))
+
+
+def stream_lag(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """How long each hire upload waited between its arrival and the first published state of
+    the streaming load that had taken in all its rows."""
+    loader = _stream_load(spark, folder, ST.HIRE_FEED, state)
+    lags = ST.upload_lags(spark, loader, read_table(spark, folder, "hire_feed").schema)
+    outcomes = loader.records(spark, CL.OUTCOMES, _OUTCOMES).select("submission_id", "accepted")
+    return lags.join(outcomes, "submission_id").select(
+        F.col("submission_id").alias("upload_id"), F.col("arrival").alias("received_at"),
+        "accepted", "applied_at", "lag_ms")
 
 
 # -- audits of a replay --------------------------------------------------------------------

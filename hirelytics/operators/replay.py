@@ -289,7 +289,9 @@ def replay_hires(subs: DataFrame, typed: DataFrame, hires: DataFrame, dim_first:
                 .withColumn("error", F.coalesce("static_error", "_dup"))
                 .withColumn("accepted", F.col("error").isNull())
                 .drop("static_error", "_dup", "pre_error"))
-    writes = _written_rows(acc_rows, bases)
+    # The writes are read for the final table and again by whoever looks at changes.
+    writes = materialize(_written_rows(acc_rows, bases).select(
+        *SUB_KEYS, "position", "row_no", "id", "generated", *HIRE_VALUES))
     final = apply_writes(hires, writes)
     return HireReplay(outcomes=outcomes, writes=writes, final=final)
 

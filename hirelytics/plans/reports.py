@@ -163,7 +163,11 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     Counting per (department_id, job_id) first shrinks the hires to at most
     one row per id pair before the dimension joins; names are then summed,
     since two ids could carry equal names in an unchecked table."""
-    pairs = quarter_pivot_counts(hires, year)
+    return name_quarter_counts(quarter_pivot_counts(hires, year), departments, jobs)
+
+
+def name_quarter_counts(pairs: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Counts per (department_id, job_id) as the hires-by-quarter report."""
     d, j = _dims(departments, jobs)
     named = (pairs
              .join(d, pairs["department_id"] == d["_d_id"], "inner")

@@ -1,56 +1,23 @@
 """A load that can stop anywhere and restart without loss or repeats.
 
-Progress lives in a state folder as numbered generations.  Each generation
-holds the three tables after some prefix of the submissions and, written
-last, the keys of every submission applied so far.  Spark writes
-``_SUCCESS`` only when that last write commits, so a generation without it
-is an interrupted one and is ignored.  A restart reads the newest committed
-generation, skips the submissions it lists and replays the rest in order
-from its tables: applying a prefix and then the remainder gives the same
-tables as applying everything at once, because each submission is decided
-against the tables as earlier ones left them.
+Progress lives in a state folder as a change log: each committed generation holds what some more
+submissions wrote, and their outcomes.  A restart reads the newest one, skips the submissions that
+have an outcome and replays the rest in order: applying a prefix and then the remainder gives the
+same tables as applying everything at once, because each submission is decided against the tables
+as earlier ones left them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelytics.operators import replay as RP
 from hirelytics.plans import replay_log as RL
+from hirelytics.plans.changelog import OUTCOMES, ChangeLog
 from hirelytics.plans.submissions import Submissions, without_submissions
-from hirelytics.specs import DEPARTMENTS, HIRES, JOBS
-
-APPLIED = "applied"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def committed_generations(spark: SparkSession, state: str) -> list[tuple[int, str]]:
-    """(number, path) of committed generations, oldest first."""
-    fs, root = _fs(spark, state)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("gen-"):
-            continue
-        path = status.getPath().toString()
-        if _exists(spark, f"{path}/{APPLIED}/_SUCCESS"):
-            out.append((int(name.split("-")[1]), path))
-    return sorted(out)
 
 
 def _first_chunk(sub: Submissions, size: int) -> Submissions:
@@ -69,33 +36,16 @@ def resume_load(sub: Submissions, hires: DataFrame, departments: DataFrame, jobs
     once when None).  ``max_chunks`` stops early, as a stop would.  Returns
     the tables of the newest committed generation."""
     spark = hires.sparkSession
-    done = 0
+    log, done = ChangeLog(state, hires, departments, jobs), 0
     while max_chunks is None or done < max_chunks:
-        gens = committed_generations(spark, state)
-        if gens:
-            number, path = gens[-1]
-            hires = spark.read.parquet(f"{path}/{HIRES}.parquet")
-            departments = spark.read.parquet(f"{path}/{DEPARTMENTS}.parquet")
-            jobs = spark.read.parquet(f"{path}/{JOBS}.parquet")
-            applied = spark.read.parquet(f"{path}/{APPLIED}")
-        else:
-            number = 0
-            applied = spark.range(0).select(F.lit(None).cast("string").alias("source"),
-                                             F.lit(None).cast("bigint").alias("submission_id"))
-        remaining = without_submissions(sub, applied)
-        if remaining.subs.limit(1).count() == 0:
+        last, rest = log.latest(spark), sub
+        if last:
+            applied = log.records(spark, last, OUTCOMES).select("source", "submission_id")
+            rest = without_submissions(sub, applied)
+        if rest.subs.isEmpty():
             break
-        step = _first_chunk(remaining, chunk_size) if chunk_size else remaining
-        result = RL.replay_submissions(step, hires, departments, jobs)
-        out = f"{state.rstrip('/')}/gen-{number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        RL.write_tables(result, out)
-        keys = step.subs.select("source", "submission_id")
-        applied.unionByName(keys).write.mode("errorifexists").parquet(f"{out}/{APPLIED}")
+        step = _first_chunk(rest, chunk_size) if chunk_size else rest
+        result = RL.replay_submissions(step, *log.tables(spark, last))
+        log.commit(spark, last, result, uuid.uuid4().hex[:8])
         done += 1
-    gens = committed_generations(spark, state)
-    if not gens:
-        return hires, departments, jobs
-    path = gens[-1][1]
-    return (spark.read.parquet(f"{path}/{HIRES}.parquet"),
-            spark.read.parquet(f"{path}/{DEPARTMENTS}.parquet"),
-            spark.read.parquet(f"{path}/{JOBS}.parquet"))
+    return log.tables(spark, log.latest(spark))

@@ -8,7 +8,9 @@ local session without it, a private folder is created and registered.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,25 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     # The schema is known, so reading back needs no footer inference.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stopped_after(spark: SparkSession, seconds: float, group: str, job: Callable[[], None]) -> bool:
+    """Run ``job``, but refuse all Spark work of the job group ``group`` after so many seconds,
+    wherever it then is.  Returns whether it was stopped."""
+    context, stopped = spark.sparkContext, threading.Event()
+
+    def stop() -> None:
+        stopped.set()
+        context._jsc.sc().cancelJobGroupAndFutureJobs(group)
+
+    timer = threading.Timer(seconds, stop)
+    timer.start()
+    try:
+        job()
+    except Exception:
+        if not stopped.is_set():
+            raise
+        return True
+    finally:
+        timer.cancel()
+    return False

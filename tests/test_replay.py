@@ -18,6 +18,7 @@ from helpers import rows
 from hirelytics import jobs
 from hirelytics.operators import cleaning as C
 from hirelytics.operators.replay import replay_dimensions
+from hirelytics.plans import changelog as CL
 from hirelytics.plans import loads as L
 from hirelytics.plans import replay_log as RL
 from hirelytics.plans import resumable as RS
@@ -117,16 +118,18 @@ def test_reloading_an_upload_only_adds_blank_id_rows(spark, small):
     assert rows(kept) == rows(first)
 
 
-def test_stopped_load_resumes_to_the_same_tables(spark, small, out_dir):
+def test_stopped_load_resumes_to_the_same_tables(spark, small, out_dir, monkeypatch):
     sub = jobs.all_submissions(spark, small)
     stored = read_stored(spark, small)
     full = RL.replay_submissions(sub, *stored)
     want = rows(RL.table_rows(full.hires, full.departments, full.jobs))
     state = os.path.join(out_dir, "state")
     # Stop after the first committed step, then leave an interrupted step
-    # behind: its folder has tables but no list of applied submissions.
+    # behind: its folder has tables but no complete outcomes.  The step after it holds
+    # whole tables.
+    monkeypatch.setattr(CL, "MOST_LINKS", 1)
     RS.resume_load(sub, *stored, state, chunk_size=7, max_chunks=1)
-    os.makedirs(os.path.join(state, "gen-000099-interrupted", "hired_employees.parquet"))
+    os.makedirs(os.path.join(state, "gen-00000002-00000001-part-x", "hired_employees"))
     tables = RS.resume_load(sub, *stored, state, chunk_size=7)
     assert rows(RL.table_rows(*tables)) == want
     again = RS.resume_load(sub, *stored, state, chunk_size=7)

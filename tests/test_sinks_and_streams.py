@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from hirelytics import jobs
+from hirelytics.plans import changelog as CL
+from hirelytics.plans import history as H
 from hirelytics.plans import loads as L
 from hirelytics.plans import reports as R
 from hirelytics.sinks import files as FS
@@ -126,22 +128,67 @@ def test_stream_in_pieces_ends_like_the_batch_load(spark, small, out_dir):
               .option("maxFilesPerTrigger", 1).parquet(pieces))
     ST.run_stream(stream, loader, os.path.join(out_dir, "checkpoint")).awaitTermination()
     batch = L.load_hire_feed(read_table(spark, small, "hire_feed"), *stored)
-    latest = loader.latest(spark)
-    assert rows(spark.read.parquet(f"{latest}/hired_employees.parquet")) == rows(batch.replay.final)
-    outcomes = spark.read.parquet(f"{latest}/outcomes").select(
+    assert rows(loader.tables(spark)[0]) == rows(batch.replay.final)
+    outcomes = loader.records(spark, CL.OUTCOMES, "").select(
         F.col("submission_id").alias("upload_id"), "accepted", "inserted", "error_rule",
         "error_row", "error_field")
     assert rows(outcomes) == rows(L.hire_outcomes(batch))
-    quarantine = spark.read.parquet(f"{latest}/quarantine").drop("source").withColumnRenamed(
+    quarantine = loader.records(spark, ST.QUARANTINE, "").drop("source").withColumnRenamed(
         "submission_id", "upload_id")
     assert rows(quarantine) == rows(L.quarantine(batch))
+    assert rows(loader.report(spark)) == rows(R.hires_by_quarter(batch.replay.final, *stored[1:]))
+    lags = {r["submission_id"]: r for r in ST.upload_lags(spark, loader, schema).collect()}
+    assert len(lags) == outcomes.count()
     # A restart on the same checkpoint and state finds nothing new and
     # changes nothing.
+    latest = loader.log.latest(spark)
     ST.run_stream(stream, loader, os.path.join(out_dir, "checkpoint")).awaitTermination()
-    assert loader.latest(spark) == latest
+    assert loader.log.latest(spark) == latest
     # A micro-batch replayed after a failure lands its rows again; copies
-    # count once, so the tables stay the same.
+    # count once, so the tables and the times stay the same.
     loader(spark.read.parquet(os.path.join(pieces, "hire_feed-00.parquet")), 999)
-    assert rows(spark.read.parquet(f"{loader.latest(spark)}/hired_employees.parquet")) == rows(
-        batch.replay.final)
+    assert rows(loader.tables(spark)[0]) == rows(batch.replay.final)
+    assert lags == {r["submission_id"]: r for r in ST.upload_lags(spark, loader, schema).collect()}
     assert pq.read_metadata(os.path.join(pieces, "hire_feed-00.parquet")).num_rows > 0
+
+
+def test_lag_counts_to_the_generation_that_had_all_rows(spark, small, out_dir):
+    loader = ST.StreamLoader(ST.HIRE_FEED, out_dir, *read_stored(spark, small))
+    sent = read_table(spark, small, "hire_feed").limit(1).withColumn("_", F.explode(F.lit([1, 2, 3])))
+    sent = sent.select(F.col("_").cast("bigint").alias("upload_id"), F.lit(1).alias("row_no"),
+                       *[c for c in sent.columns[:-1] if c not in ("upload_id", "row_no")])
+    second = sent.where("upload_id = 2").withColumn("row_no", F.lit(2))
+    loader(sent.where("upload_id < 3"), 1)                              # 1 whole, 2 in part
+    loader(second.unionByName(sent.where("upload_id = 1")), 2)          # the rest of 2, a copy of 1
+    published = [datetime.fromtimestamp(g.published / 1000) for g in loader.log.generations(spark)]
+    lags = {r["submission_id"]: r["applied_at"] for r in ST.upload_lags(spark, loader, sent.schema).collect()}
+    assert lags == {1: published[0], 2: published[1]} and published[0] < published[1]
+
+
+def test_each_upload_leaves_its_report(spark, small, out_dir):
+    loader = jobs._stream_load(spark, small, ST.HIRE_FEED, out_dir)
+    stored = read_stored(spark, small)
+    load = L.load_hire_feed(read_table(spark, small, "hire_feed"), *stored)
+    after = spark.read.parquet(f"{loader.log.latest(spark).path}/{ST.REPORT_LOG}")
+    middle = after.agg(F.percentile_approx("position", 0.5)).first()[0]
+    got = H.latest_counts(R.quarter_pivot_counts(stored[0]), after.where(F.col("position") <= middle))
+    hires = H.hires_at(H.hire_history(stored[0], load.replay.writes), middle)
+    assert rows(got) == rows(R.quarter_pivot_counts(hires))
+
+
+def test_empty_stream_leaves_the_tables(spark, small, out_dir):
+    for table in ("departments", "jobs", "hired_employees"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{out_dir}/{table}.parquet")
+    spark.read.parquet(f"{small}/hire_feed.parquet").limit(0).write.parquet(f"{out_dir}/hire_feed.parquet")
+    stored = rows(jobs.read_hires(spark, small))
+    assert rows(jobs.stream_hire_feed_load(spark, out_dir)) == stored
+    assert jobs.stream_upload_outcomes(spark, out_dir).count() == jobs.stream_lag(spark, out_dir).count() == 0
+    assert rows(jobs.load_batch(spark, out_dir)) == stored
+
+
+def test_stopped_loads_end_like_whole_ones(spark, small, out_dir):
+    whole = rows(jobs.load_hire_feed(spark, small))
+    state = os.path.join(out_dir, "stream")
+    assert rows(jobs.stream_restart_from_checkpoint(spark, small, state, stop_after=3)) == whole
+    want = rows(jobs.replay_load_log(spark, small))
+    assert rows(jobs.resume_load_after_stop(spark, small, chunk_size=13, stop_after=9)) == want
