@@ -22,6 +22,7 @@ from hirelytics.plans import database_load as DL
 from hirelytics.plans import history as H
 from hirelytics.plans import loads as L
 from hirelytics.plans import migration as MG
+from hirelytics.plans import monthly as MO
 from hirelytics.plans import replay_log as RL
 from hirelytics.plans import reports as R
 from hirelytics.plans import resubmission as RB
@@ -518,28 +519,28 @@ def departments_above_mean_csv(spark: SparkSession, folder: str, year: int = DEF
     return FS.read_lines(spark, path, "\r\n")
 
 
-def _quarter_json(spark, folder, year, out_folder) -> str:
-    return FS.write_report_json(hires_by_quarter(spark, folder, year),
-                                R.alphabetical_order("department", "job"), out_folder,
+def _quarter_json(report: DataFrame, year: int, out_folder: str) -> str:
+    return FS.write_report_json(report, R.alphabetical_order("department", "job"), out_folder,
                                 f"metrics_hires_by_quarter_{year}.json")
 
 
-def _above_mean_json(spark, folder, year, out_folder) -> str:
-    return FS.write_report_json(departments_above_mean(spark, folder, year), R.count_order(),
-                                out_folder, f"metrics_departments_above_mean_{year}.json")
+def _above_mean_json(report: DataFrame, year: int, out_folder: str) -> str:
+    return FS.write_report_json(report, R.count_order(), out_folder,
+                                f"metrics_departments_above_mean_{year}.json")
 
 
 def hires_by_quarter_json(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
                           out: str | None = None) -> DataFrame:
     """Write metrics_hires_by_quarter_<year>.json and return it read back."""
-    path = _quarter_json(spark, folder, year, _report_folder(spark, out, "reports"))
+    path = _quarter_json(hires_by_quarter(spark, folder, year), year, _report_folder(spark, out, "reports"))
     return FS.read_json_array(spark, path, _QUARTER_SCHEMA)
 
 
 def departments_above_mean_json(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
                                 out: str | None = None) -> DataFrame:
     """Write metrics_departments_above_mean_<year>.json and return it read back."""
-    path = _above_mean_json(spark, folder, year, _report_folder(spark, out, "reports"))
+    path = _above_mean_json(departments_above_mean(spark, folder, year), year,
+                            _report_folder(spark, out, "reports"))
     return FS.read_json_array(spark, path, _ABOVE_MEAN_SCHEMA)
 
 
@@ -548,10 +549,10 @@ def export_metrics(spark: SparkSession, folder: str, out: str | None = None,
     """Write both yearly reports as JSON files into ``out`` (created if
     absent) and report how many records each holds."""
     out_folder = _report_folder(spark, out, "metrics")
-    quarter = FS.read_json_array(spark, _quarter_json(spark, folder, year, out_folder),
-                                 _QUARTER_SCHEMA)
-    above = FS.read_json_array(spark, _above_mean_json(spark, folder, year, out_folder),
-                               _ABOVE_MEAN_SCHEMA)
+    quarter = FS.read_json_array(spark, _quarter_json(hires_by_quarter(spark, folder, year), year,
+                                                      out_folder), _QUARTER_SCHEMA)
+    above = FS.read_json_array(spark, _above_mean_json(departments_above_mean(spark, folder, year),
+                                                       year, out_folder), _ABOVE_MEAN_SCHEMA)
     counts = [
         quarter.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(f"hires_by_quarter_{year}").alias("report"),
@@ -563,6 +564,24 @@ def export_metrics(spark: SparkSession, folder: str, out: str | None = None,
     return counts[0].unionByName(counts[1])
 
 
+def monthly_load_and_export(spark: SparkSession, folder: str, out: str | None = None,
+                            year: int = DEFAULT_YEAR) -> DataFrame:
+    """Run the monthly cycle for every month with submissions that has not run yet: load them
+    into the tables left by the month before, then write both yearly reports into ``out``, over
+    those of the month before.  Tables, outcomes and the ledger of the runs, which is returned,
+    stay under ``<out>/runs``."""
+    out = (out or scratch_path(spark, "monthly")).rstrip("/")
+
+    def export(hires: DataFrame, departments: DataFrame, jobs_df: DataFrame) -> tuple[int, int]:
+        quarter = _quarter_json(R.hires_by_quarter(hires, departments, jobs_df, year), year, out)
+        above = _above_mean_json(R.departments_above_mean(hires, departments, year), year, out)
+        return (FS.read_json_array(spark, quarter, _QUARTER_SCHEMA).count(),
+                FS.read_json_array(spark, above, _ABOVE_MEAN_SCHEMA).count())
+
+    return MO.run_months(all_submissions(spark, folder), read_stored(spark, folder),
+                         f"{out}/runs", export)
+
+
 # -- SQL database ---------------------------------------------------------------------------
 
 def _database(spark: SparkSession, url: str | None) -> str:
