@@ -404,12 +404,24 @@ def replay_dimensions(subs: DataFrame, staged: DataFrame, current: DataFrame,
                .groupBy("position").agg(F.min("_row").alias("_dup_row")))
         # Names two ids would share after merging: the submission's own final
         # rows plus stored names still valid just before it, minus ids it rewrites.
+        # Accepted submissions leave each name to one id, so in one sorted pass over a
+        # name's spans and the submissions that send it, the last id that took the name
+        # is the only one that can still have it.  Ids that share a stored name lose it by
+        # the first accepted submission, all but the one that keeps it longest; until then
+        # they are looked at below.
         mine = finals.select("position", "target", "id", "name")
-        before = (spans.withColumnRenamed("position", "_q")
-                  .join(mine.select("position", "target", "name").distinct(), ["target", "name"])
-                  .where((F.col("_q") < F.col("position"))
-                         & (F.col("_next").isNull() | (F.col("_next") >= F.col("position"))))
-                  .select("position", "target", "id", "name")
+        taken = spans.select("target", "name", "position", F.lit(1).alias("_kind"),
+                             F.struct("id", F.col("_next").alias("until")).alias("_span"))
+        sent = mine.select("target", "name", "position").distinct().select(
+            "*", F.lit(0).alias("_kind"), F.lit(None).cast(taken.schema["_span"].dataType).alias("_span"))
+        earlier = (Window.partitionBy("target", "name")
+                   .orderBy("position", "_kind", F.col("_span.until").asc_nulls_last(), "_span.id")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        before = (taken.unionByName(sent)
+                  .withColumn("_held", F.last("_span", ignorenulls=True).over(earlier))
+                  .where((F.col("_kind") == 0) & F.col("_held").isNotNull()
+                         & (F.col("_held.until").isNull() | (F.col("_held.until") >= F.col("position"))))
+                  .select("position", "target", F.col("_held.id").alias("id"), "name")
                   .join(mine.select("position", "target", "id"), ["position", "target", "id"],
                         "left_anti"))
         holders = mine.unionByName(before)

@@ -6,6 +6,7 @@ to the same tables."""
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 from dataclasses import fields, replace
 from datetime import datetime, timedelta
@@ -252,6 +253,32 @@ def test_names_sent_again_and_again_stay_taken(spark):
     assert rows(result.final.select("id", "name")) == [(1, "Trade"), (2, "Legal"), (3, "Sales")]
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_names_that_move_between_ids(spark, seed):
+    # Made-up uploads that pass four names around five ids, many of them refused.
+    draw = random.Random(seed)
+    current = {1: "a", 2: "b", 3: "c"}
+    uploads = [[(draw.randint(1, 5), draw.choice("abcd")) for _ in range(draw.choice([1, 1, 2, 2, 3]))]
+               for _ in range(40)]
+    staged = spark.createDataFrame(
+        [("department_feed", n, k, "departments", str(i), i, name) for n, sent in enumerate(uploads, 1)
+         for k, (i, name) in enumerate(sent)],
+        "source string, submission_id bigint, row_no int, target string, txt_id string, id bigint, name string")
+    subs = spark.createDataFrame(
+        [("department_feed", n, "departments", len(sent), n, None) for n, sent in enumerate(uploads, 1)],
+        "source string, submission_id bigint, target string, rows bigint, position int, "
+        "pre_error struct<rule:string,row:int,field:string>")
+    stored = spark.createDataFrame([("departments", *d) for d in current.items()],
+                                   "target string, id bigint, name string")
+    result = replay_dimensions(subs, staged, stored)
+    want = {n for n, sent in enumerate(uploads, 1)
+            if S._dimension_step(current, [dict(row_no=k, id=i, name=name)
+                                           for k, (i, name) in enumerate(sent)]) is None}
+    assert {r["position"] for r in result.outcomes.where("accepted").collect()} == want
+    assert {r["id"]: r["name"] for r in result.final.collect()} == current
+    assert 3 < len(want) < 37
+
+
 def test_check_unique_names_reports_kept_stored_clash(spark):
     from hirelytics.operators import checks as K
     # Made-up departments where ids 1 and 2 share a name; upload 1 leaves
