@@ -15,6 +15,7 @@ from hirelytics.llm.near_duplicates import near_duplicate_groups
 from hirelytics.llm.packing import pack_documents, read_tokenizer
 from hirelytics.llm.personal_data import mask_personal_data
 from hirelytics.llm.repeated_passages import remove_repeated_passages
+from hirelytics.operators.ordinal import with_ordinal
 from hirelytics.session import materialize
 from hirelytics.sources.tables import read_table
 
@@ -33,18 +34,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
                           else F.col("document")[c].alias(c) for c in docs.columns])
 
 
-def without_repeated_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each doc_id and text.  Only ids that recur move texts."""
+def one_text_for_each_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with each doc_id and text once.  If an id has several texts, the first one in
+    order keeps it and the others get new ids, above all in use.  Only ids that recur move
+    texts."""
     again = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
     if again.isEmpty():
         return docs
     once = materialize(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return without_ids(docs, again).unionByName(once)
+    first = once.groupBy("doc_id").agg(F.min("text").alias("first")).withColumnRenamed("doc_id", "own")
+    split = once.join(first, F.col("doc_id") == F.col("own")).withColumn(
+        "further", ~F.col("text").eqNullSafe(F.col("first"))).drop("own", "first")
+    top = docs.agg(F.max("doc_id")).first()[0]
+    further = with_ordinal(split.filter("further"), [F.col("doc_id").asc(), F.col("text").asc()], "n")
+    return (without_ids(docs, again).unionByName(split.filter("not further").select(docs.columns))
+            .unionByName(further.withColumn("doc_id", F.col("n") + top).select(docs.columns)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, once."""
-    docs = without_repeated_rows(docs)
+    docs = one_text_for_each_id(docs)
     groups = materialize(near_duplicate_groups(docs, NEAR_PERCENT))
     return without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
 
