@@ -39,6 +39,16 @@ def test_a_repeated_row_keeps_its_text_once(spark, out_dir):
     assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [r[:2] for r in rows[1:]]
 
 
+def test_two_texts_under_one_id_both_stay(spark, out_dir):
+    texts = [prose(80 + i, 300) for i in range(4)]
+    rows = [(1, texts[0], "en", "web", 0), (1, texts[1], "en", "web", 0), (1, texts[1], "en", "web", 0),
+            (1, None, "en", "web", 0), (2, texts[2], "en", "web", 0), (3, texts[3], "en", "web", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"
+                          ).write.parquet(f"{out_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, out_dir)
+    assert {r["doc_id"] for r in packed.collect()} == {1, 2, 3, 4}
+
+
 def test_documents_stay_when_none_has_a_language(spark, out_dir):
     rows = [(1, prose(74, 50), None), (2, "12 + 3", None), (3, None, None), (4, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
