@@ -3,7 +3,9 @@
 Every byte that a repeated 200-byte string covers goes.  Such a string, wherever it
 stands, has the same least byte-gram by hash, its anchor.  Anchors that occur once
 need no further look.  The surroundings of the others are dealt into shards by
-anchor, and each shard finds its repeated strings by external suffix sorting.
+anchor, and each shard finds its repeated strings by external suffix sorting.  An
+anchor in a common line has too many different surroundings for one shard, so its
+strings get longer anchors, which reach beyond the line.
 """
 
 from __future__ import annotations
@@ -27,12 +29,18 @@ PASSAGE_BYTES = 200
 GRAM_BYTES = 40
 #: Repeated anchors in one shard, about; each brings some hundred bytes to sort.
 SHARD_MARKS = 15_000
+#: How much shorter than a string its anchor is, if the one before has more different
+#: surroundings than a shard takes.  The last anchor is the string itself.
+SHORTER_BYTES = (10, 1)
+#: Anchors that one step makes longer at most, the most frequent first (8 bytes each are
+#: sent to all tasks).
+MOST_LENGTHENED = 200_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all texts: (hash, first start, number of starts), where all
-    200-byte strings from those neighbouring starts share the anchor.
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors of all texts: (hash, first start, number of starts, place), where all
+    200-byte strings from those neighbouring starts share the anchor at that place.
 
     Of equal hashes the last one counts, which depends on the string alone.
     """
@@ -40,7 +48,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     usable = np.zeros(len(data) + 1, np.int32)
     long = np.flatnonzero(np.diff(offsets) >= PASSAGE_BYTES)
     if not len(long):
-        return empty, empty, empty
+        return empty, empty, empty, empty
     np.add.at(usable, offsets[long], 1)
     np.add.at(usable, offsets[long + 1] - PASSAGE_BYTES + 1, -1)
     hashes = window_hashes(data, GRAM_BYTES)
@@ -56,21 +64,73 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     first = np.flatnonzero(new)
     ends = np.flatnonzero(np.concatenate((new[1:] | ~ok[1:], [True])) & ok) + 1
     place = first + ((_PLACE - (least[first] & _PLACE)).astype(np.int64) - first) % (1 << 28)
-    return hashes[place].view(np.int64), first, ends - first
+    return hashes[place].view(np.int64), first, ends - first, place
 
 
-def find_anchors(docs: DataFrame) -> DataFrame:
-    """(gram, doc_id, start, starts) for (doc_id, text)."""
+def lengthen(data: np.ndarray, found: tuple[np.ndarray, ...], crowded: np.ndarray, shorter: int
+             ) -> tuple[np.ndarray, ...]:
+    """``found`` (as from ``anchors``) with longer anchors for the strings of those in
+    ``crowded``.  The new anchor begins at the string's first byte whose distance to the old
+    one is a multiple of ``shorter``, which depends on the string alone."""
+    hit = np.isin(found[0], crowded)
+    if not hit.any():
+        return found
+    _, first, count, place = (x[hit] for x in found)
+    most, least = (place - first) // shorter, (place - first - count + 1) // shorter
+    run = np.repeat(np.arange(len(first)), most - least + 1)
+    step = np.arange(len(run)) - np.searchsorted(run, run)
+    begin = place[run] - (most[run] - step) * shorter
+    start = np.maximum(first[run], begin - shorter + 1)
+    size = np.minimum(first[run] + count[run] - 1, begin) - start + 1
+    grams = range_hashes(data, begin, begin + PASSAGE_BYTES - shorter + 1, exact=True).view(np.int64)
+    return tuple(np.concatenate((old[~hit], new)) for old, new in zip(found, (grams, start, size, begin)))
+
+
+def find_anchors(docs: DataFrame, crowded: list[np.ndarray] = (), surroundings: bool = False) -> DataFrame:
+    """(gram, doc_id, start, starts) for (doc_id, text), on request with a hash of the text
+    that the anchor's strings cover.  ``crowded`` has the anchors to make longer, step by step."""
+    steps = docs.sparkSession.sparkContext.broadcast(list(zip(crowded, SHORTER_BYTES)))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in byte_chunks(batch.column(1)):
-                grams, first, count = anchors(data, offsets)
+                found = anchors(data, offsets)
+                for grams, shorter in steps.value:
+                    found = lengthen(data, found, grams, shorter)
+                grams, first, count, _ = found
                 owner = np.searchsorted(offsets, first, side="right") - 1
-                yield pa.RecordBatch.from_pydict({
+                columns = {
                     "gram": grams, "doc_id": batch.column(0).take(pa.array(row + owner)),
-                    "start": first - offsets[owner], "starts": count.astype(np.int32)})
+                    "start": first - offsets[owner], "starts": count.astype(np.int32)}
+                if surroundings:
+                    columns["around"] = range_hashes(
+                        data, first, first + count + PASSAGE_BYTES - 1, exact=True).view(np.int64)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return map_batches(docs, find, "gram long, doc_id long, start long, starts int"
+                       + (", around long" if surroundings else ""))
+
 
-    return map_batches(docs, find, "gram long, doc_id long, start long, starts int")
+def repeated_anchors(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anchors of (doc_id, text), and how often those that recur do (gram, n).  None has
+    many more different surroundings than a shard takes."""
+    crowded: list[np.ndarray] = []
+    while True:
+        found = find_anchors(docs, crowded)
+        repeated = materialize(found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"))
+        if len(crowded) == len(SHORTER_BYTES):
+            return found, repeated
+        often = materialize(repeated.filter(F.col("n") > SHARD_MARKS).orderBy(F.desc("n"), "gram")
+                            .limit(MOST_LENGTHENED).select("gram"))
+        if often.isEmpty():
+            return found, repeated
+        # Copies of one passage have the same surroundings, which a shard gets only once.
+        many = (find_anchors(docs, crowded, surroundings=True).join(F.broadcast(often), "gram")
+                .groupBy("gram").agg(F.approx_count_distinct("around").alias("n"))
+                .filter(F.col("n") > SHARD_MARKS).select("gram").toArrow())
+        if not len(many):
+            return found, repeated
+        crowded.append(many.column(0).to_numpy())
 
 
 def repeated_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -153,9 +213,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     bytes), ``text`` (the same without parts of characters), ``n_removed``, ``n_spans``.  Strings are judged on the input, across and
     within documents.  Null texts and those under 200 bytes never lose anything."""
     docs = docs.select("doc_id", "text")
-    found = find_anchors(docs)
-    repeated = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    marks = materialize(found.join(repeated, "gram").groupBy("doc_id").agg(
+    found, repeated = repeated_anchors(docs)
+    marks = materialize(found.join(repeated.select("gram"), "gram").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "starts", "gram")).alias("marks")))
     size = marks.agg(F.count("*").alias("rows"), F.sum(F.size("marks")).alias("marks")).first()
     if size["rows"] <= BROADCAST_IDS:

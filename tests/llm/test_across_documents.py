@@ -79,8 +79,7 @@ def test_suffix_order_equals_sorting(monkeypatch, recurrence):
         assert np.concatenate([p for p, _ in runs]).tolist() == want
 
 
-def test_repeated_passages_equal_brute_force(spark, docs):
-    texts = {i: (t or "").encode() for i, t, *_ in odd_documents()}
+def passages_equal_brute_force(texts: dict, docs) -> None:
     count = collections.Counter(t[k:k + 200] for t in texts.values() for k in range(len(t) - 199))
     got = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
     for i, text in texts.items():
@@ -94,9 +93,32 @@ def test_repeated_passages_equal_brute_force(spark, docs):
                 gone.sum(), hashlib.sha256(kept).digest())
         else:
             assert i not in got
+
+
+def test_repeated_passages_equal_brute_force(spark, docs):
+    passages_equal_brute_force({i: (t or "").encode() for i, t, *_ in odd_documents()}, docs)
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [100, 196])
+def test_a_line_in_every_document_is_no_crowd(spark, monkeypatch, size):
+    monkeypatch.setattr(repeated_passages, "SHARD_MARKS", 12)
+    line = prose(90, 60)[:size]
+    texts = {i: f"{prose(200 + i, 60)}\n{line}\n{prose(300 + i // (1 + (i % 8 < 2)), 60)}"
+             for i in range(64)}
+    texts[64] = texts[65] = texts[5]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+
+    def most_surroundings(found) -> int:
+        around = F.expr("substr(text, start + 1, starts + 199)")
+        return (found.join(docs, "doc_id").groupBy("gram").agg(F.count_distinct(around).alias("n"))
+                .agg(F.max("n")).first()[0])
+
+    assert most_surroundings(repeated_passages.find_anchors(docs)) > 40
+    assert most_surroundings(repeated_passages.repeated_anchors(docs)[0]) <= 12
+    passages_equal_brute_force({i: t.encode() for i, t in texts.items()}, docs)
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     definition = packing.read_tokenizer()
     tokenizer = Tokenizer.from_str(definition)
