@@ -30,8 +30,9 @@ GRAM_BYTES = 40
 #: Repeated anchors in one shard, about; each brings some hundred bytes to sort.
 SHARD_MARKS = 15_000
 #: How much shorter than a string its anchor is, if the one before has more different
-#: surroundings than a shard takes.  The last anchor is the string itself.
-SHORTER_BYTES = (10, 1)
+#: surroundings than a shard takes.  Large steps come first, as each string of a common line
+#: is sorted once for each anchor that covers it.  The last anchor is the string itself.
+SHORTER_BYTES = (40, 10, 1)
 #: Anchors that one step makes longer at most, the most frequent first (8 bytes each are
 #: sent to all tasks).
 MOST_LENGTHENED = 200_000
