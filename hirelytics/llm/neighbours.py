@@ -192,7 +192,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5) ->
                     yield best_rows(query_ids[low:low + BATCH], queries[low:low + BATCH], near,
                                     units, ids, count)
 
-    found = (asked.join(graphs, ["size", "shard"]).select("size", "points", "edges", "ids", "asked")
+    # Every block meets every shard, so neither side may be sent whole to all tasks: the blocks
+    # look small until they are repeated for each shard.
+    found = (asked.join(graphs.hint("merge"), ["size", "shard"]).select("size", "points", "edges", "ids", "asked")
              .mapInPandas(walk, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", rank).filter(F.col("rank") <= count)

@@ -198,6 +198,14 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_query_blocks_for_every_shard_are_never_broadcast(spark):
+    rows = [(i, [1.0, i / 40]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 2 == 0)
+    assert len(got.collect()) == 5 * 20
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbours_that_differ_in_double_precision_only(spark):
     rows = [(i, [1.0, 1e-6 * (i * 7 % 23)]) for i in range(23)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
