@@ -165,3 +165,12 @@ def test_very_long_fields_parse(spark):
         "file_id bigint, target string, file_name string, uploaded_at timestamp, content binary")
     got = {r["row_no"]: r["fields"]["name"] for r in CF.csv_ingest(files).collect()}
     assert got == {1: quoted.replace('""', '"'), 2: plain}
+
+
+def test_many_long_records_with_a_fraction_need_little_memory(spark):
+    # Made-up records; 2000 copies of this payload would not fit the memory of the session.
+    records = [{"id": i, "name": "x" * 2000, "job_id": 1.0} for i in range(2000)]
+    batches = spark.createDataFrame([(1, json.dumps({"rows": records}))], "batch_id bigint, payload string")
+    fields = JB.json_batch_ingest(JB.parse_payloads(batches)).select("record_no", "fields")
+    got = fields.groupBy("fields.job_id").agg(F.count("*").alias("n"), F.max("record_no").alias("last"))
+    assert [tuple(r) for r in got.collect()] == [("1.0", 2000, 2000)]
