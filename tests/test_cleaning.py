@@ -12,7 +12,7 @@ import iso_reference
 from helpers import duck, duck_rows, rows
 from hirelytics import jobs
 from hirelytics.functions.keys import int_key_value
-from hirelytics.functions.text import clean_text
+from hirelytics.functions.text import clean_field, clean_text
 from hirelytics.functions.timestamps import with_iso_instant
 from hirelytics.operators import cleaning_sql
 
@@ -93,6 +93,24 @@ def test_iso_does_not_follow_session_zone(spark):
     assert tokyo == utc_result
 
 
+def test_usual_form_keeps_to_the_grammar(spark):
+    ends = ["Z", "+05:30", "-00:00", "+17:59", "+18:00", "-18:01", "+10:60", "z", ""]
+    starts = ["2021-02-28T10:00:00", "2021-02-30T10:00:00", "2020-02-29T23:59:59.123456", "0000-05-01T10:00:00",
+              "0001-01-05T00:00:00", "2021-12-31T24:00:00", "2021-12-31T23:59:60", "1582-10-10T01:02:03.5",
+              "2021-13-01T10:00:00", "2021-01-00T10:00:00", "2021-01-01T10:00:00.1234567"]
+    texts = [start + end for start in starts for end in ends]
+    for text, value in _parse(spark, texts).items():
+        value = value.replace(tzinfo=timezone.utc) if value is not None else None
+        assert value == iso_reference.parse(text), text
+
+
+def test_fields_are_cleaned_like_any_text(spark):
+    texts = [None, "", "a", " ", " a", "a\t", "a b", "\u00a0a", "é", "é ", "a\u2003", "\x1cb", "~!", "a\n", "\x7f "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(clean_field("t") != clean_text("t")).count() == 0
+    assert df.where(clean_field("t").isNull()).count() == 0
+
+
 def test_keys_and_white_space(spark):
     # Made-up key texts, including non-ASCII digits and edge white space.
     texts = ["+25", "0017", " 7\t", "1.0", "1e3", "x12", "1_000", "2147483648",
