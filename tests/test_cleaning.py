@@ -14,7 +14,7 @@ from hirelytics import jobs
 from hirelytics.functions.keys import int_key_value
 from hirelytics.functions.text import clean_field, clean_text
 from hirelytics.functions.timestamps import with_iso_instant
-from hirelytics.operators import cleaning_sql
+from hirelytics.operators import cleaning, cleaning_sql
 
 FEED_TABLES = ["hire_feed", "departments", "jobs", "hired_employees"]
 
@@ -156,3 +156,11 @@ def test_typed_feed_has_one_row_per_submitted_row(spark, odd):
     assert typed.count() == feed.select("upload_id", "row_no").distinct().count()
     copies = jobs.drop_landing_duplicates(spark, odd)
     assert copies.agg(F.sum("copies")).first()[0] == feed.count()
+
+
+def test_partitions_stay_bounded_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "SPREAD_ROWS", 100)
+    rows = spark.range(5000)
+    sizes = [r["n"] for r in cleaning.spread(rows, "id").groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
