@@ -57,13 +57,25 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
+        # Sorted hashes of the known words and the place of each: a dictionary of them
+        # would take several times the memory.
+        self.keys, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def learn(self, keys: list[int], words: list[str]) -> None:
+    def known(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each of the sorted hashes is among the known words."""
+        at = np.searchsorted(self.keys, keys)
+        found = at < len(self.keys)
+        found[found] = self.keys[at[found]] == keys[found]
+        return found
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Add new words, given with their sorted hashes."""
         made = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(made.word_ids, np.int64), minlength=len(words))
-        self.places.update(zip(keys, range(len(self.places), len(self.places) + len(keys))))
+        at, count = np.searchsorted(self.keys, keys), len(self.keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.places = np.insert(self.places, at, np.arange(count, count + len(keys)))
         self.ids = np.concatenate((self.ids, np.array(made.ids, np.int32)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
 
@@ -76,15 +88,14 @@ class WordEncoder:
         new = np.concatenate((np.ones(min(len(order), 1), bool), hashes[1:] != hashes[:-1]))
         which = np.empty(len(order), np.int64)
         which[order] = np.cumsum(new) - 1
-        first, keys = order[new], hashes[new].tolist()
-        if len(self.places) > KNOWN_WORDS:
+        first, keys = order[new], hashes[new]
+        if len(self.keys) > KNOWN_WORDS:
             self.forget()
-        new = [i for i, key in enumerate(keys) if key not in self.places]
-        if new:
+        new = ~self.known(keys)
+        if new.any():
             raw = data.tobytes()
-            self.learn([keys[i] for i in new],
-                       [raw[starts[k]:ends[k]].decode() for k in first[new]])
-        place = np.fromiter((self.places[key] for key in keys), np.int64, len(keys))[which]
+            self.learn(keys[new], [raw[starts[k]:ends[k]].decode() for k in first[new]])
+        place = self.places[np.searchsorted(self.keys, keys)][which]
         sizes = self.starts[place + 1] - self.starts[place]
         bounds = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.starts[place] - bounds[:-1], sizes)]

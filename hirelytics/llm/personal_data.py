@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -165,7 +166,10 @@ def _features(before: str, word: str, after: str) -> tuple[str, ...]:
             "shape after " + shape(after))
 
 
-_remembered = functools.lru_cache(maxsize=1 << 16)(_features)
+@functools.lru_cache(maxsize=1 << 16)
+def _remembered(before: str, word: str, after: str) -> tuple[str, ...]:
+    # Few features differ, so remembered words share them.
+    return tuple(map(sys.intern, _features(before, word, after)))
 
 
 @dataclass(frozen=True)
