@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from hirelytics import jobs
+from hirelytics.plans import submissions as SB
 from hirelytics.sources import csv_files as CF
 from hirelytics.sources import json_batches as JB
 
@@ -174,3 +175,20 @@ def test_many_long_records_with_a_fraction_need_little_memory(spark):
     fields = JB.json_batch_ingest(JB.parse_payloads(batches)).select("record_no", "fields")
     got = fields.groupBy("fields.job_id").agg(F.count("*").alias("n"), F.max("record_no").alias("last"))
     assert [tuple(r) for r in got.collect()] == [("1.0", 2000, 2000)]
+
+
+def test_payloads_and_files_of_one_partition_are_parsed_by_several_tasks(spark):
+    # Made-up batches and files, all landed in a single partition.
+    one = spark.range(0, 40, 1, 1)
+    batches = one.select(F.col("id").alias("batch_id"), F.lit("hired_employees").alias("target"),
+                         F.lit(WHEN).alias("received_at"),
+                         F.lit('{"rows": [{"id": "1", "name": "Ana", "datetime": "2021-01-01", '
+                               '"department_id": "1", "job_id": "1"}]}').alias("payload"))
+    files = one.select(F.col("id").alias("file_id"), F.lit("hired_employees").alias("target"),
+                       F.lit("a.csv").alias("file_name"), F.lit(WHEN).alias("uploaded_at"),
+                       F.lit(b"id,name,datetime,department_id,job_id\n1,Ana,2021-01-01,1,1\n")
+                       .alias("content"))
+    for sub in (SB.json_batches(batches), SB.csv_files(files)):
+        tasks = sub.hire_rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(t["count"] for t in tasks) == 40
+        assert len(tasks) > 1
