@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelytics import jobs
+from hirelytics.plans import submissions as SB
 from hirelytics.sources import csv_files as CF
 from hirelytics.streaming import loader as SL
 
@@ -37,6 +38,15 @@ def test_given_files_read_like_the_csv_module(spark, data_root, name):
         assert [rows.get(f["file_id"], {})[i + 1] for i in range(len(want))] == want
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_of_files_are_split_once(spark, small):
+    rows = SB.csv_files(spark.read.parquet(f"{small}/upload_files.parquet")).hire_rows
+    assert "regexp_extract_all" not in _plan(rows) and "Join" not in _plan(rows)
+
+
 def test_stream_reads_single_files_and_folders(spark, small, out_dir):
     feed = spark.read.parquet(f"{small}/hire_feed.parquet")
     feed.repartition(3).write.parquet(f"{out_dir}/hire_feed.parquet")
