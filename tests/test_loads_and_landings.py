@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelytics import jobs
+from hirelytics.operators import replay as RP
+from hirelytics.plans import loads as L
 from hirelytics.plans import submissions as SB
 from hirelytics.sources import csv_files as CF
 from hirelytics.streaming import loader as SL
@@ -47,6 +49,24 @@ def test_rows_of_files_are_split_once(spark, small):
     assert "regexp_extract_all" not in _plan(rows) and "Join" not in _plan(rows)
 
 
+def test_later_rounds_of_a_load_read_no_rows_again(spark, monkeypatch):
+    # Upload 2 sends id 9 twice, which is right only as upload 1 stored it: a second round finds out.
+    feed = spark.createDataFrame(
+        [(1, 1, "9"), (2, 1, "9"), (2, 2, "9"), (2, 3, "")], "upload_id bigint, row_no int, id string").selectExpr(
+        "*", "timestamp'2024-07-01 00:00:00' received_at", "'Ann' name", "'2021-01-01' datetime",
+        "'1' department_id", "'1' job_id")
+    hires = spark.sql("select 5L id, 'Bo' name, timestamp'2021-01-01 00:00:00' hire_datetime, "
+                      "1L department_id, 1L job_id")
+    ids, plans = spark.sql("select 1L id"), []
+    keep = RP.materialize
+    monkeypatch.setattr(RP, "materialize", lambda df: plans.append(_plan(df)) or keep(df))
+    load = L.load_hire_feed(feed, hires, ids, ids)
+    assert {r["id"] for r in load.replay.final.collect()} == {5, 9, 10}
+    assert all(r["accepted"] for r in load.replay.outcomes.collect())
+    # One table each of faults, repeated ids, blank ids, sent ids and written rows, for any number of rounds.
+    assert sum("id_blank" in p for p in plans) == 5
+
+
 def test_stream_reads_single_files_and_folders(spark, small, out_dir):
     feed = spark.read.parquet(f"{small}/hire_feed.parquet")
     feed.repartition(3).write.parquet(f"{out_dir}/hire_feed.parquet")
